@@ -157,16 +157,16 @@ def plan_fills(
     else ``median_numeric`` for a numeric column; else ``mode_categorical``.
     The result has one entry per column, so it is collected to the driver.
     """
+    from tableprep.operators.colstats import column_stats
+
     types = {f.name: f.dataType for f in df.schema.fields}
-    counts = value_counts(df, columns, codes).persist()
-    numeric = [c for c in columns if is_numeric(types[c])]
-    stats = {r["variable"]: r for r in column_statistics(counts, numeric).collect()}
+    stats = {r["variable"]: r for r in column_stats(df, columns, codes).collect()}
     fills = []
     for c in columns:
         s = stats.get(c)
         if s is None or s["missing_n"] == 0:
             continue
-        seen = s["observed_values"] > 0
+        seen = s["n_unique"] > 0
         if seen and s["in_01"] and is_numeric(types[c]):
             fills.append(ColumnFill(c, MODE_BINARY, s["mode_number"], None, s["missing_n"]))
         elif is_numeric(types[c]):
@@ -205,25 +205,18 @@ def apply_fills(df: DataFrame, fills: Sequence[ColumnFill]) -> DataFrame:
 
 def mode_table(df: DataFrame, columns: Sequence[str], codes: MissingCodes) -> DataFrame:
     """Mode, its row count and the missing cells of every column."""
-    counts = value_counts(df, columns, codes)
-    obs = is_observed()
-    miss = counts.groupBy("variable").agg(
-        F.coalesce(F.sum(F.when(~obs, F.col("n"))), F.lit(0)).cast("bigint").alias("missing_n"),
-    )
-    return miss.join(modes(counts), "variable", "left").select(
-        "variable", "mode_number", "mode_text",
-        F.coalesce("mode_count", F.lit(0)).cast("bigint").alias("mode_count"), "missing_n",
+    from tableprep.operators.colstats import column_stats
+
+    return column_stats(df, columns, codes).select(
+        "variable", "mode_number", "mode_text", "mode_count", "missing_n",
     )
 
 
 def median_table(df: DataFrame, columns: Sequence[str], codes: MissingCodes) -> DataFrame:
     """Exact median and missing cells of every numeric column."""
-    counts = value_counts(df, columns, codes).persist()
-    obs = is_observed()
-    miss = counts.groupBy("variable").agg(
-        F.coalesce(F.sum(F.when(~obs, F.col("n"))), F.lit(0)).cast("bigint").alias("missing_n"),
-    )
-    return miss.join(exact_medians(counts), "variable", "left").select("variable", "median", "missing_n")
+    from tableprep.operators.colstats import column_stats
+
+    return column_stats(df, columns, codes).select("variable", "median", "missing_n")
 
 
 def approx_median_table(

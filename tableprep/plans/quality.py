@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableprep.config import DEFAULT_CONFIG, BuildConfig
 from tableprep.functions.missing import MissingCodes, load_missing_codes
 from tableprep.operators import catalog as cat
+from tableprep.operators import colstats
 from tableprep.operators import profile as prof
 from tableprep.operators.recode import null_special_codes
 from tableprep.sources import tables
@@ -53,8 +54,7 @@ def build_quality(
     key = config.key if config.key in raw.columns else None
     selected = cat.select_variables(raw, variables, key)
     work = null_special_codes(selected, codes, keep=config.id_columns)
-    counts = prof.value_counts(work, variables, codes, no_recode=config.id_columns)
-    profile = prof.profile_from_counts(counts)
+    profile = colstats.with_pct(colstats.column_stats(selected, variables, codes, config.id_columns, want_centre=False))
     decisions = prof.column_decisions(
         profile, tags, config.outcome, config.keep_missing_pct, config.impute_missing_pct,
     ).persist()
@@ -114,7 +114,8 @@ def response_column_profile(spark: SparkSession, root: str, config: BuildConfig
     """Missing cells, percent and distinct values of every response column but the key."""
     df, codes = _responses_and_codes(spark, root)
     cols = [c for c in df.columns if c != config.key]
-    return prof.column_profile(df, cols, codes, no_recode=config.id_columns)
+    stats = colstats.with_pct(colstats.column_stats(df, cols, codes, config.id_columns, want_centre=False))
+    return stats.select("variable", "missing_n", "missing_pct", "n_unique")
 
 
 def missing_code_census(spark: SparkSession, root: str, config: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
