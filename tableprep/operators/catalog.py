@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.functions import sqltext as sq
 from tableprep.config import DEFAULT_PRIORITY, DEFAULT_RESEARCH_QUESTIONS
 
 CRITERION_RELEVANCE = "Yes"
@@ -25,7 +26,7 @@ def reconcile_schema(catalog: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``columns`` are the column names of the table being cleaned; only the names
     matter, never its rows.
     """
-    present = F.col("variable").isin(list(columns)) if columns else F.lit(False)
+    present = sq.name_in("variable", list(columns))
     return (
         catalog.groupBy("variable")
         .agg(

@@ -1,150 +1,91 @@
-"""Per-column statistics in few passes, without unpivoting every cell.
-
-Pass one is a single wide aggregate: rows, exact missing cells and a
-HyperLogLog sketch of each column's distinct values. The sketch sorts the
-columns in two kinds:
-
-* low-cardinality columns (coded answers, the common case) get their exact
-  distinct count, mode, median and value domain from a second wide aggregate
-  whose per-column state is bounded by the column's few values;
-* high-cardinality columns (weights, identifiers, free text) are unpivoted on
-  their own and handled by the distributed value-count path in ``profile`` and
-  ``impute``, so no task ever holds a large column's values.
-
-No statistic gathers rows on the driver; only one row of results per column
-returns.
+"""Per-column statistics from one distributed value-count table.
+
+Every statistic that selection and imputation need (rows, missing cells,
+distinct values, value domain, mode, exact median) follows from the counts of
+each column's values. ``profile.value_counts`` unpivots the columns into
+``(variable, value)`` pairs and counts them in one aggregation whose partial
+(map-side) phase collapses coded answers to a few rows per task, so the
+shuffle carries distinct values, not cells.
+
+The counts are persisted once and every statistic is an aggregate over them:
+modes by ``min_by``, medians by a running count over sorted distinct values
+(narrowed first for columns with very many values, see
+``impute.exact_medians``). The number of Spark jobs does not grow with the
+number of columns, and only one result row per column reaches the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tableprep.functions.missing import MissingCodes, is_numeric, missing_expr
+from tableprep.functions import sqltext as sq
+from tableprep.functions.missing import MissingCodes, is_numeric
 from tableprep.functions.numeric import pct_half_even
 from tableprep.operators import profile as prof
+from tableprep.session import spread
 
-LOW_CARDINALITY = 4096
 STATS_SCHEMA = (
     "variable string, rows bigint, missing_n bigint, n_unique bigint, mode_number double, "
     "mode_text string, mode_count bigint, median double, in_01 boolean, in_12 boolean"
 )
 
 
-def _clean(df: DataFrame, name: str, codes: MissingCodes, no_recode: set[str]) -> Column:
-    dtype = df.schema[name].dataType
-    miss = missing_expr(F.col(name), dtype, () if name in no_recode else codes.general)
-    return F.when(~miss, F.col(name))
-
-
 def column_stats(
     df: DataFrame,
     columns: Sequence[str],
     codes: MissingCodes,
     no_recode: Iterable[str] = (),
     want_centre: bool = True,
-    low_cardinality: int = LOW_CARDINALITY,
 ) -> DataFrame:
     """One row per column: rows, missing_n, n_unique and, with ``want_centre``,
-    mode (smallest on a tie), its row count, exact median and domain flags."""
+    the mode (smallest on a tie) with its row count, the exact median of a
+    numeric column, and whether the observed values lie in {0, 1} or {1, 2}."""
+    from tableprep.operators.impute import exact_medians, modes
+
     spark = df.sparkSession
-    keep = set(no_recode)
     cols = list(columns)
     if not cols:
         return spark.createDataFrame([], STATS_SCHEMA)
     types = {f.name: f.dataType for f in df.schema.fields}
-    clean = {c: _clean(df, c, codes, keep) for c in cols}
-    first = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        first.append(F.count_if(clean[c].isNull()).alias(f"m{i}"))
-        first.append(F.approx_count_distinct(clean[c], 0.02).alias(f"a{i}"))
-    r1 = df.agg(*first).first()
-    rows = int(r1["_rows"])
-    low = [c for i, c in enumerate(cols) if r1[f"a{i}"] <= low_cardinality]
-    high = [c for c in cols if c not in low]
-    out: dict[str, dict] = {
-        c: {"variable": c, "rows": rows, "missing_n": int(r1[f"m{i}"])} for i, c in enumerate(cols)
-    }
-    if low:
-        second = []
-        for i, c in enumerate(low):
-            v = clean[c]
-            second.append(F.size(F.collect_set(v)).alias(f"u{i}"))
-            if want_centre:
-                second.append(F.mode(v, deterministic=True).alias(f"o{i}"))
-                if is_numeric(types[c]):
-                    d = v.cast("double")
-                    second.append(F.median(d).alias(f"d{i}"))
-                    second.append(F.coalesce(F.bool_and(F.when(d.isNotNull(), d.isin(0.0, 1.0))), F.lit(True)).alias(f"b{i}"))
-                    second.append(F.coalesce(F.bool_and(F.when(d.isNotNull(), d.isin(1.0, 2.0))), F.lit(True)).alias(f"c{i}"))
-        r2 = df.agg(*second).first()
-        modes = {}
-        for i, c in enumerate(low):
-            st = out[c]
-            st["n_unique"] = int(r2[f"u{i}"])
-            if want_centre:
-                mode = r2[f"o{i}"]
-                modes[c] = mode
-                numeric = is_numeric(types[c])
-                st["mode_number"] = float(mode) if numeric and mode is not None else None
-                st["mode_text"] = (mode if isinstance(types[c], StringType) else str(mode)) if not numeric and mode is not None else None
-                st["median"] = float(r2[f"d{i}"]) if numeric and r2[f"d{i}"] is not None else None
-                st["in_01"] = bool(r2[f"b{i}"]) if numeric else False
-                st["in_12"] = bool(r2[f"c{i}"]) if numeric else False
-        if want_centre:
-            present = [(i, c) for i, c in enumerate(low) if modes.get(c) is not None]
-            if present:
-                third = [F.count_if(clean[c] == F.lit(modes[c])).alias(f"k{i}") for i, c in present]
-                r3 = df.agg(*third).first()
-                for i, c in present:
-                    out[c]["mode_count"] = int(r3[f"k{i}"])
-    if high:
-        for row in _high_stats(df, high, codes, keep, want_centre):
-            out[row["variable"]].update({k: row[k] for k in row.asDict() if k not in ("variable",)})
-    rows_out = []
-    for c in cols:
-        st = out[c]
-        rows_out.append((
-            c, st["rows"], st["missing_n"], st.get("n_unique", 0), st.get("mode_number"), st.get("mode_text"),
-            st.get("mode_count", 0), st.get("median"), st.get("in_01", False), st.get("in_12", False),
-        ))
-    return spark.createDataFrame(rows_out, STATS_SCHEMA)
-
-
-def _high_stats(df: DataFrame, cols: list[str], codes: MissingCodes, keep: set[str], want_centre: bool):
-    from tableprep.operators.impute import exact_medians, modes
-
-    counts = prof.value_counts(df, cols, codes, no_recode=keep).persist()
+    narrow = spread(sq.select(df, [sq.ident(c) for c in cols]))
+    counts = prof.value_counts(narrow, cols, codes, no_recode=no_recode).persist()
     obs = prof.is_observed()
     val = F.coalesce(F.col("num"), F.col("lng").cast("double"))
+    numeric = [c for c in cols if is_numeric(types[c])]
+    is_num = sq.name_in("variable", numeric)
     base = counts.groupBy("variable").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(~obs, F.col("n"))), F.lit(0)).cast("bigint").alias("missing_n"),
         F.count_if(obs).cast("bigint").alias("n_unique"),
         F.coalesce(F.bool_and(F.when(obs, val.isin(0.0, 1.0))), F.lit(True)).alias("in_01"),
         F.coalesce(F.bool_and(F.when(obs, val.isin(1.0, 2.0))), F.lit(True)).alias("in_12"),
     )
     if not want_centre:
-        result = base.collect()
-        counts.unpersist()
-        return result
-    types = {f.name: f.dataType for f in df.schema.fields}
-    numeric = [c for c in cols if is_numeric(types[c])]
-    m = modes(counts)
-    out = base.join(m, "variable", "left")
+        return base.select(
+            "variable", "rows", "missing_n", "n_unique",
+            F.lit(None).cast("double").alias("mode_number"), F.lit(None).cast("string").alias("mode_text"),
+            F.lit(0).cast("bigint").alias("mode_count"), F.lit(None).cast("double").alias("median"),
+            (is_num & F.col("in_01")).alias("in_01"), (is_num & F.col("in_12")).alias("in_12"),
+        )
+    strings = [c for c in cols if isinstance(types[c], StringType)]
+    is_str = sq.name_in("variable", strings)
+    out = base.join(modes(counts), "variable", "left")
     if numeric:
-        out = out.join(exact_medians(counts.filter(F.col("variable").isin(numeric))), "variable", "left")
+        out = out.join(exact_medians(counts.filter(sq.name_in("variable", numeric))), "variable", "left")
     else:
         out = out.withColumn("median", F.lit(None).cast("double"))
-    result = out.select(
-        "variable", "n_unique", "mode_number", "mode_text",
-        F.coalesce("mode_count", F.lit(0)).alias("mode_count"), "median",
-        F.when(F.col("variable").isin(numeric), F.col("in_01")).otherwise(F.lit(False)).alias("in_01"),
-        F.when(F.col("variable").isin(numeric), F.col("in_12")).otherwise(F.lit(False)).alias("in_12"),
-    ).collect()
-    counts.unpersist()
-    return result
+    return out.select(
+        "variable", "rows", "missing_n", "n_unique",
+        F.when(is_num, F.col("mode_number")).alias("mode_number"),
+        F.when(is_str, F.col("mode_text")).alias("mode_text"),
+        F.coalesce("mode_count", F.lit(0)).cast("bigint").alias("mode_count"),
+        F.when(is_num, F.col("median")).alias("median"),
+        (is_num & F.col("in_01")).alias("in_01"), (is_num & F.col("in_12")).alias("in_12"),
+    )
 
 
 def with_pct(stats: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.functions import sqltext as sq
+
 AS_IS = "as_is"
 ONE_IS_YES = "one_is_yes"
 AT_LEAST_ONE = "at_least_one"
@@ -33,6 +35,16 @@ def rule_from_flags(in_01: bool, in_12: bool) -> str:
     return AT_LEAST_ONE
 
 
+def indicator_sql(name: str, rule: str) -> str:
+    """SQL for the 0/1 indicator of an item under its rule."""
+    c = sq.ident(name)
+    if rule == AS_IS:
+        return f"CAST({c} AS INT)"
+    if rule == ONE_IS_YES:
+        return f"CAST({c} = 1 AS INT)"
+    return f"CAST({c} >= 1 AS INT)"
+
+
 def indicator(col: Column, rule: str) -> Column:
     if rule == AS_IS:
         return col.cast("int")
@@ -47,24 +59,24 @@ def item_domains(df: DataFrame, items: Sequence[str]) -> dict[str, str]:
         return {}
     aggs = []
     for i, c in enumerate(items):
-        v = F.col(c).cast("double")
-        aggs.append(F.coalesce(F.bool_and(F.when(v.isNotNull(), v.isin(0.0, 1.0))), F.lit(True)).alias(f"a{i}"))
-        aggs.append(F.coalesce(F.bool_and(F.when(v.isNotNull(), v.isin(1.0, 2.0))), F.lit(True)).alias(f"b{i}"))
-    row = df.agg(*aggs).first()
+        v = f"CAST({sq.ident(c)} AS DOUBLE)"
+        aggs.append(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {v} IN (0.0D, 1.0D) END), true) AS a{i}")
+        aggs.append(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {v} IN (1.0D, 2.0D) END), true) AS b{i}")
+    row = sq.aggregate(df, aggs).first()
     return {c: rule_from_flags(row[f"a{i}"], row[f"b{i}"]) for i, c in enumerate(items)}
 
 
 def binarize_items(df: DataFrame, rules: Mapping[str, str], prefix: str = "_ind_") -> DataFrame:
     """Add one 0/1 indicator column per item, named ``prefix + item``."""
-    return df.select("*", *[indicator(F.col(c), r).alias(prefix + c) for c, r in rules.items()])
+    return sq.select(df, ["*"] + [f"{indicator_sql(c, r)} AS {sq.ident(prefix + c)}" for c, r in rules.items()])
 
 
 def item_total(rules: Mapping[str, str], name: str = "hardship_total") -> Column:
     """Row sum of the item indicators; null when no item is given."""
     if not rules:
         return F.lit(None).cast("int").alias(name)
-    total = sum((F.coalesce(indicator(F.col(c), r), F.lit(0)) for c, r in rules.items()), F.lit(0))
-    return total.cast("int").alias(name)
+    total = " + ".join(f"coalesce({indicator_sql(c, r)}, 0)" for c, r in rules.items())
+    return F.expr(f"CAST({total} AS INT)").alias(name)
 
 
 def threshold_flags(column: str, thresholds: Sequence[float], names: Sequence[str]) -> list[Column]:

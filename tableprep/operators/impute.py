@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tableprep.functions import sqltext as sq
 from tableprep.functions.missing import MissingCodes, is_numeric
 from tableprep.operators.profile import is_observed, value_counts
 
@@ -137,7 +138,7 @@ def column_statistics(counts: DataFrame, numeric_vars: Sequence[str]) -> DataFra
         F.coalesce(F.bool_and(F.when(obs, val.isin(0.0, 1.0))), F.lit(True)).alias("in_01"),
         F.coalesce(F.bool_and(F.when(obs, val.isin(1.0, 2.0))), F.lit(True)).alias("in_12"),
     )
-    med = exact_medians(counts.filter(F.col("variable").isin(list(numeric_vars)))) if numeric_vars else None
+    med = exact_medians(counts.filter(sq.name_in("variable", list(numeric_vars)))) if numeric_vars else None
     out = base.join(modes(counts), "variable", "left")
     if med is not None:
         out = out.join(med, "variable", "left")
@@ -191,16 +192,19 @@ def apply_fills(df: DataFrame, fills: Sequence[ColumnFill]) -> DataFrame:
     out = []
     for f in df.schema.fields:
         fill = by_name.get(f.name)
-        col = F.col(f.name)
+        c = sq.ident(f.name)
         if fill is None:
-            out.append(col)
+            out.append(c)
         elif fill.method == MEDIAN_NUMERIC:
-            out.append(F.coalesce(col.cast("double"), F.lit(fill.fill_number).cast("double")).alias(f.name))
+            value = "CAST(NULL AS DOUBLE)" if fill.fill_number is None else sq.number(fill.fill_number)
+            out.append(f"coalesce(CAST({c} AS DOUBLE), {value}) AS {c}")
         elif fill.method == MODE_BINARY:
-            out.append(F.coalesce(col, F.lit(fill.fill_number).cast(f.dataType)).alias(f.name))
+            value = "NULL" if fill.fill_number is None else sq.number(fill.fill_number)
+            out.append(f"coalesce({c}, CAST({value} AS {f.dataType.simpleString()})) AS {c}")
         else:
-            out.append(F.coalesce(col, F.lit(fill.fill_text).cast(f.dataType)).alias(f.name))
-    return df.select(*out)
+            value = "NULL" if fill.fill_text is None else sq.text(fill.fill_text)
+            out.append(f"coalesce({c}, CAST({value} AS {f.dataType.simpleString()})) AS {c}")
+    return sq.select(df, out)
 
 
 def mode_table(df: DataFrame, columns: Sequence[str], codes: MissingCodes) -> DataFrame:

@@ -26,10 +26,15 @@ from tableprep.config import HIGH_PRIORITIES
 from tableprep.functions.missing import (
     FRACTIONAL_TYPES, INTEGRAL_TYPES, MissingCodes, is_numeric, missing_expr,
 )
+from tableprep.functions import sqltext as sq
 from tableprep.functions.numeric import pct_half_even
+from tableprep.session import spread
 
 VALUE_SLOTS = ("lng", "num", "txt")
 
+# 100 * part / whole, rounded half to even at two places (see numeric.pct_half_even).
+PCT_SQL = "rint(try_divide(CAST({part} AS DOUBLE) * 100.0D, CAST({whole} AS DOUBLE)) * 100.0D) / 100.0D"
+
 
 def _slots(col: Column, dtype, missing: Column) -> Column:
     keep = ~missing
@@ -63,21 +68,19 @@ def cell_pairs(
     """Unpivot the columns into ``(*group_cols, variable, lng, num, txt)`` rows.
 
     Missing cells (null, NaN or a code in a numeric column) have all value
-    slots null. Columns in ``no_recode`` lose only nulls and NaN.
+    slots null. Columns in ``no_recode`` lose only nulls and NaN. The unpivot
+    is one ``inline`` generator in one statement.
     """
     keep = set(no_recode)
     types = {f.name: f.dataType for f in df.schema.fields}
     items = []
     for name in columns:
-        dtype = types[name]
-        codes_here = () if name in keep else codes.general
-        miss = missing_expr(F.col(name), dtype, codes_here)
-        items.append(F.struct(F.lit(name).alias("variable"), _slots(F.col(name), dtype, miss).alias("v")))
-    exploded = df.select(*group_cols, F.explode(F.array(*items)).alias("_c"))
-    return exploded.select(
-        *group_cols, F.col("_c.variable").alias("variable"),
-        *[F.col(f"_c.v.{s}").alias(s) for s in VALUE_SLOTS],
-    )
+        lng, num, txt = sq.value_slots(name, types[name], () if name in keep else codes.general)
+        items.append(
+            f"named_struct('variable', {sq.text(name)}, 'lng', {lng}, 'num', {num}, 'txt', {txt})"
+        )
+    keys = [sq.ident(g) for g in group_cols]
+    return sq.select(df, keys + [f"inline(array({', '.join(items)}))"])
 
 
 def value_counts(
@@ -92,7 +95,7 @@ def value_counts(
     The missing cells of a column form the one row whose slots are all null.
     """
     pairs = cell_pairs(df, columns, codes, no_recode, group_cols)
-    return pairs.groupBy(*group_cols, "variable", *VALUE_SLOTS).agg(F.count(F.lit(1)).alias("n"))
+    return sq.aggregate(pairs, ["count(1) AS n"], [*group_cols, "variable", *VALUE_SLOTS])
 
 
 def is_observed() -> Column:
@@ -137,18 +140,18 @@ def missing_by_group(
     the shuffle to one row per group and task), then stacked into rows.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(columns):
-        aggs.append(F.count_if(missing_expr(F.col(name), types[name], codes.general)).alias(f"_m{i}"))
-    wide = df.groupBy(group_col).agg(*aggs)
-    stack = "stack({n}, {items}) as (variable, missing_n)".format(
-        n=len(columns), items=", ".join(f"'{c}', `_m{i}`" for i, c in enumerate(columns)),
-    )
-    return wide.selectExpr(group_col, "_rows as rows", stack).select(
-        group_col, "variable", F.col("rows").cast("bigint").alias("rows"),
-        F.col("missing_n").cast("bigint").alias("missing_n"),
-        pct_half_even(F.col("missing_n"), F.col("rows")).alias("missing_pct"),
+    aggs = ["count(1) AS _rows"] + [
+        f"count_if({sq.missing(name, types[name], codes.general)}) AS _m{i}" for i, name in enumerate(columns)
+    ]
+    wide = sq.aggregate(spread(sq.select(df, [sq.ident(c) for c in (group_col, *columns)])), aggs, [group_col])
+    stack = "stack({n}, {items}) AS (variable, missing_n)".format(
+        n=len(columns), items=", ".join(f"{sq.text(c)}, _m{i}" for i, c in enumerate(columns)),
     )
+    stacked = sq.select(wide, [sq.ident(group_col), "_rows", stack])
+    return sq.select(stacked, [
+        sq.ident(group_col), "variable", "CAST(_rows AS BIGINT) AS rows", "CAST(missing_n AS BIGINT) AS missing_n",
+        f"{PCT_SQL.format(part='missing_n', whole='_rows')} AS missing_pct",
+    ])
 
 
 def column_decisions(

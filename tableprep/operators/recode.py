@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableprep.functions.missing import (
-    FRACTIONAL_TYPES, MissingCodes, _code_literals, is_numeric, recode_expr,
-)
+from tableprep.functions import sqltext as sq
+from tableprep.functions.missing import FRACTIONAL_TYPES, MissingCodes, is_numeric
+from tableprep.session import spread
 
 
 def null_special_codes(
@@ -32,10 +32,10 @@ def null_special_codes(
     out = []
     for f in df.schema.fields:
         if f.name in targets and is_numeric(f.dataType):
-            out.append(recode_expr(F.col(f.name), f.dataType, mc.for_column(f.name, include_named)).alias(f.name))
+            out.append(f"{sq.recoded(f.name, f.dataType, mc.for_column(f.name, include_named))} AS {sq.ident(f.name)}")
         else:
-            out.append(F.col(f.name))
-    return df.select(*out)
+            out.append(sq.ident(f.name))
+    return sq.select(df, out)
 
 
 def missing_code_breakdown(
@@ -51,35 +51,33 @@ def missing_code_breakdown(
     fields = [f for f in df.schema.fields if is_numeric(f.dataType) and f.name not in skip]
     aggs, specs = [], []
     for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}_null"))
+        c = sq.ident(f.name)
+        aggs.append(f"count_if({c} IS NULL) AS n{i}_null")
         specs.append((f.name, "null", None, f"n{i}_null"))
         if isinstance(f.dataType, FRACTIONAL_TYPES):
-            aggs.append(F.count_if(F.isnan(c)).alias(f"n{i}_nan"))
+            aggs.append(f"count_if(isnan({c})) AS n{i}_nan")
             specs.append((f.name, "nan", None, f"n{i}_nan"))
         for code in mc_codes(codes, f.name):
-            lit = _code_literals(f.dataType, [code])
+            lit = sq.code_list(f.dataType, [code])
             if not lit:
                 continue
             alias = f"n{i}_c{len(specs)}"
-            aggs.append(F.count_if(c == F.lit(lit[0])).alias(alias))
+            aggs.append(f"count_if({c} = {lit[0]}) AS {alias}")
             specs.append((f.name, "code", int(code), alias))
-    aggs.append(F.count(F.lit(1)).alias("_rows"))
-    counts = df.agg(*aggs)
-    stack = "stack({n}, {items}) as (variable, kind, code, cells)".format(
+    aggs.append("count(1) AS _rows")
+    counts = sq.aggregate(spread(sq.select(df, [sq.ident(f.name) for f in fields])), aggs)
+    stack = "stack({n}, {items}) AS (variable, kind, code, cells)".format(
         n=len(specs),
         items=", ".join(
-            f"'{v}', '{k}', {('CAST(NULL AS INT)' if c is None else f'CAST({c} AS INT)')}, `{a}`"
+            f"{sq.text(v)}, {sq.text(k)}, {('CAST(NULL AS INT)' if c is None else f'CAST({c} AS INT)')}, {a}"
             for v, k, c, a in specs
         ),
     )
-    return (
-        counts.selectExpr(stack, "_rows")
-        .filter(F.col("cells") > 0)
-        .select(
-            "variable", "kind", "code", F.col("cells").cast("bigint").alias("cells"),
-            (F.col("cells") / F.col("_rows")).alias("share"),
-        )
+    stacked = sq.select(counts, [stack, "_rows"])
+    return sq.select(
+        stacked,
+        ["variable", "kind", "code", "CAST(cells AS BIGINT) AS cells", "CAST(cells AS DOUBLE) / _rows AS share"],
+        where="cells > 0",
     )
 
 

@@ -7,18 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.missing import MissingCodes, missing_expr
+from tableprep.functions import sqltext as sq
+from tableprep.functions.missing import MissingCodes
 
 SHARE_COLUMN = "row_missing_core_pct"
 
 
-def _missing(df: DataFrame, name: str, codes: MissingCodes | None) -> Column:
-    dtype = df.schema[name].dataType
-    return missing_expr(F.col(name), dtype, codes.general if codes else ())
+def _missing(df: DataFrame, name: str, codes: MissingCodes | None) -> str:
+    return sq.missing(name, df.schema[name].dataType, codes.general if codes else ())
 
 
 def outcome_present(df: DataFrame, outcome: str, codes: MissingCodes | None = None) -> Column:
-    return ~_missing(df, outcome, codes)
+    return F.expr(f"NOT {_missing(df, outcome, codes)}")
+
+
+def missing_fraction_sql(df: DataFrame, core: Sequence[str], codes: MissingCodes | None = None) -> str:
+    """SQL for the share of the core columns missing in a row; 0.0 when there are none."""
+    cols = [c for c in core if c in df.columns]
+    if not cols:
+        return "0.0D"
+    total = " + ".join(f"CAST({_missing(df, c, codes)} AS INT)" for c in cols)
+    return f"CAST({total} AS DOUBLE) / {float(len(cols))}D"
 
 
 def row_missing_fraction(
@@ -28,11 +37,7 @@ def row_missing_fraction(
 
     ``codes`` recodes on the fly; pass None for a table already recoded.
     """
-    cols = [c for c in core if c in df.columns]
-    if not cols:
-        return F.lit(0.0).alias(name)
-    total = sum((_missing(df, c, codes).cast("int") for c in cols), F.lit(0))
-    return (total.cast("double") / F.lit(float(len(cols)))).alias(name)
+    return F.expr(missing_fraction_sql(df, core, codes)).alias(name)
 
 
 def drop_missing_outcome(df: DataFrame, outcome: str, codes: MissingCodes | None = None) -> DataFrame:
@@ -57,20 +62,18 @@ def row_filter_log(
     A row failing both filters counts under the outcome filter, as the filters
     run in that order.
     """
-    has_outcome = outcome_present(df, outcome, codes)
-    share = row_missing_fraction(df, core, codes)
-    sparse = has_outcome & (share > F.lit(limit))
-    counts = df.agg(
-        F.count(F.lit(1)).alias("start"),
-        F.count_if(~has_outcome).alias("no_outcome"),
-        F.count_if(sparse).alias("sparse"),
-    )
+    no_outcome = _missing(df, outcome, codes)
+    share = missing_fraction_sql(df, core, codes)
+    counts = sq.aggregate(df, [
+        "count(1) AS start", f"count_if({no_outcome}) AS no_outcome",
+        f"count_if(NOT {no_outcome} AND {share} > {float(limit)}D) AS sparse",
+    ])
     return counts.selectExpr(
         "stack(4, 'start_rows', start, CAST(NULL AS BIGINT), "
         "'drop_missing_outcome', CAST(NULL AS BIGINT), no_outcome, "
         "'drop_row_missing_core_gt_30pct', CAST(NULL AS BIGINT), sparse, "
         "'final_rows', start - no_outcome - sparse, CAST(NULL AS BIGINT)) as (step, rows, rows_removed)"
-    ).select("step", F.col("rows").cast("bigint"), F.col("rows_removed").cast("bigint"))
+    ).selectExpr("step", "CAST(rows AS BIGINT) AS rows", "CAST(rows_removed AS BIGINT) AS rows_removed")
 
 
 def dedupe_responses(df: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:

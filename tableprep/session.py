@@ -4,36 +4,69 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints, or None when unset.
 
     Jobs that cut lineage or keep streaming progress write below this folder,
-    which every executor can reach. It must be set on the session.
+    which every executor can reach.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(root)
+        return None
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def require_checkpoint_root(spark: SparkSession) -> str:
+    root = checkpoint_root(spark)
+    if not root:
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
+    return root
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run's intermediate table."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{require_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a reused intermediate result in the checkpoint folder.
+    """Materialise a reused intermediate result.
 
-    A reliable checkpoint survives the loss of executors, unlike cached
-    blocks, and keeps the plans of later stages short.
+    With a shared checkpoint folder the rows are written there (a reliable
+    checkpoint survives the loss of executors and keeps later plans short);
+    without one they are persisted in memory and on local disk, and a lost
+    block is recomputed from its lineage.
     """
-    checkpoint_root(df.sparkSession)
+    if checkpoint_root(df.sparkSession) is None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df.count()
+        return df
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A delivery written as one large Parquet row group is read by one task; a
+    round-robin repartition before a multi-column pass lets every core share
+    it. An input that already spans the cluster is left as it is, so large
+    tables take no extra shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if parts >= cores:
+        return df
+    return df.repartition(cores)
