@@ -83,6 +83,7 @@ class BuildConfig:
     forest_trees: int = 350
     forest_min_leaf: int = 2
     forest_max_depth: int = 30
+    tree_memory_mb: int = 2048
     boost_rounds: int = 300
     boost_depth: int = 4
     boost_rate: float = 0.05
