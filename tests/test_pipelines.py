@@ -127,3 +127,36 @@ def test_model_comparison_runs_every_combination(spark, odd):
             assert 0.0 <= r["auc_roc"] <= 1.0 and r["log_loss"] > 0
         else:
             assert r["auc_roc"] is None
+
+
+def test_full_build_writes_every_output(spark, odd, tmp_path):
+    import json
+    import os
+
+    out = build.full_build(spark, odd, str(tmp_path / "build"), SMALL_MODELS)
+    names = [n for n, _, _ in out.written]
+    assert names == [
+        "verification", "raw_profile", "quality_report", "selection_audit", "row_filter_log",
+        "imputation_log", "model_report", "cluster_report", "clean_dataset", "run_summary",
+    ]
+    for _, _, path in out.written:
+        assert os.path.isdir(path) and any(f.startswith("part-") for f in os.listdir(path))
+    summary_dir = dict((n, p) for n, _, p in out.written)["run_summary"]
+    part = [f for f in os.listdir(summary_dir) if f.endswith(".json")][0]
+    record = json.loads(open(os.path.join(summary_dir, part)).read().strip())
+    assert record["outputs"]["quality_report"].endswith("variable_missingness_quality_report.csv")
+    cleaned = spark.read.option("header", True).csv(dict((n, p) for n, _, p in out.written)["clean_dataset"])
+    assert "behavior_cluster" in cleaned.columns
+
+
+def test_build_stops_when_a_required_file_is_unusable(spark):
+    from tableprep.sources.files import require_ready
+
+    expected = spark.createDataFrame([("a", True), ("b", False), ("c", True)], "file_key string, required boolean")
+    manifest = spark.createDataFrame(
+        [("a", "/x/a", "local_existing"), ("b", "/x/b", "missing"), ("c", "/x/c", "empty")],
+        "file_key string, local_path string, status string",
+    )
+    with pytest.raises(FileNotFoundError, match="/x/c"):
+        require_ready(manifest, expected)
+    require_ready(manifest.filter("file_key != 'c'"), expected)
