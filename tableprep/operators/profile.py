@@ -238,7 +238,7 @@ def approx_column_profile(
     second pass is cheap and small cardinalities come out exact.
     """
     pairs = cell_pairs(df, columns, codes)
-    value = F.coalesce(F.col("lng").cast("string"), F.col("num").cast("string"), F.col("txt"))
+    value = F.coalesce(F.col("lng").cast("string"), (F.col("num") + F.lit(0.0)).cast("string"), F.col("txt"))
     keyed = pairs.select(
         "variable", F.when(is_observed(), F.concat(F.lit("v"), value)).alias("value"),
     )
