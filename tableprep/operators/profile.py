@@ -232,34 +232,31 @@ def approx_column_profile(
 ) -> DataFrame:
     """Exact missing counts and approximate distinct counts per column.
 
-    One pass builds a HyperLogLog sketch per column next to exact missing
-    counts; no values are shuffled. Columns whose estimate is small are then
-    counted exactly: their few values collapse in partial aggregation, so the
-    second pass is cheap and small cardinalities come out exact.
+    One pass builds a HyperLogLog sketch of a 64-bit hash of each observed
+    value next to exact missing counts; partial aggregation keeps one sketch
+    per column and task, so no values are shuffled. Columns whose estimate is
+    small are then counted exactly: their few values collapse in partial
+    aggregation, so the second pass is cheap and small cardinalities come out
+    exact.
     """
-    pairs = cell_pairs(df, columns, codes)
-    value = F.coalesce(F.col("lng").cast("string"), (F.col("num") + F.lit(0.0)).cast("string"), F.col("txt"))
-    keyed = pairs.select(
-        "variable", F.when(is_observed(), F.concat(F.lit("v"), value)).alias("value"),
-    )
-    sketch = keyed.groupBy("variable").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(F.col("value").isNull()).cast("bigint").alias("missing_n"),
-        F.approx_count_distinct("value", rsd).cast("bigint").alias("estimate"),
-    ).persist()
+    narrow = spread(sq.select(df, [sq.ident(c) for c in columns]))
+    pairs = cell_pairs(narrow, columns, codes)
+    observed = "(lng IS NOT NULL OR num IS NOT NULL OR txt IS NOT NULL)"
+    sketch = sq.aggregate(pairs, [
+        "CAST(count(1) AS BIGINT) AS rows",
+        f"CAST(count_if(NOT {observed}) AS BIGINT) AS missing_n",
+        f"CAST(approx_count_distinct(CASE WHEN {observed} THEN xxhash64(lng, num + 0.0D, txt) END, {rsd}) AS BIGINT)"
+        " AS estimate",
+    ], ["variable"]).persist()
     small = [r[0] for r in sketch.filter(F.col("estimate") < exact_below).select("variable").collect()]
-    exact = (
-        keyed.filter(F.col("variable").isin(small) & F.col("value").isNotNull())
-        .groupBy("variable", "value").agg(F.lit(1).alias("_one"))
-        .groupBy("variable").agg(F.count(F.lit(1)).cast("bigint").alias("exact"))
-    ) if small else None
-    out = sketch
-    if exact is not None:
-        out = out.join(exact, "variable", "left")
+    if small:
+        values = value_counts(narrow, small, codes).filter(observed)
+        exact = sq.aggregate(values, ["CAST(count(1) AS BIGINT) AS exact"], ["variable"])
+        out = sketch.join(exact, "variable", "left")
     else:
-        out = out.withColumn("exact", F.lit(None).cast("bigint"))
-    return out.select(
-        "variable", "missing_n", pct_half_even(F.col("missing_n"), F.col("rows")).alias("missing_pct"),
-        F.when(F.col("variable").isin(small), F.coalesce("exact", F.lit(0))).otherwise(F.col("estimate"))
-        .cast("bigint").alias("n_unique_approx"),
-    )
+        out = sketch.withColumn("exact", F.lit(None).cast("bigint"))
+    return sq.select(out, [
+        "variable", "missing_n", f"{PCT_SQL.format(part='missing_n', whole='rows')} AS missing_pct",
+        f"CAST(CASE WHEN variable IN ({', '.join(sq.text(v) for v in small) or 'NULL'}) "
+        "THEN coalesce(exact, 0) ELSE estimate END AS BIGINT) AS n_unique_approx",
+    ])
