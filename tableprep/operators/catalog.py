@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions import sqltext as sq
+from tableprep.session import broadcast_if_small
 from tableprep.config import DEFAULT_PRIORITY, DEFAULT_RESEARCH_QUESTIONS
 
 CRITERION_RELEVANCE = "Yes"
@@ -64,7 +65,7 @@ def tag_variables(
     )
     return (
         reconciled.filter("present")
-        .join(F.broadcast(pol), F.col("family") == F.col("_pfamily"), "left")
+        .join(broadcast_if_small(pol), F.col("family") == F.col("_pfamily"), "left")
         .select(
             "variable",
             F.col("family").alias("group"),

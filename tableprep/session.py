@@ -70,3 +70,20 @@ def spread(df: DataFrame) -> DataFrame:
     if parts >= cores:
         return df
     return df.repartition(cores)
+
+
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a reference table for broadcast only after checking it is small.
+
+    At most ``limit + 1`` rows are counted; a larger table is joined by an
+    ordinary shuffle join instead, so a reference table that grows cannot
+    exhaust executor memory.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
