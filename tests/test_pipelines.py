@@ -136,7 +136,8 @@ def test_full_build_writes_every_output(spark, odd, tmp_path):
     out = build.full_build(spark, odd, str(tmp_path / "build"), SMALL_MODELS)
     names = [n for n, _, _ in out.written]
     assert names == [
-        "verification", "raw_profile", "quality_report", "selection_audit", "row_filter_log",
+        "verification", "raw_profile", "responses_deduplicated", "responses_corrected", "correction_winners",
+        "corrections_quarantine", "quality_report", "selection_audit", "row_filter_log",
         "imputation_log", "model_report", "cluster_report", "clean_dataset", "run_summary",
     ]
     for _, _, path in out.written:
