@@ -9,6 +9,8 @@ seen, so a copy is recognised at any distance in the stream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def corrections_upsert_stream(spark: SparkSession, root: str, config: BuildConfi
     older edit arriving late never replaces a newer one. Corrections naming an
     unknown variable or response go to a quarantine folder. After the stream
     has caught up, the winners are merged into the response table, written
-    beside the result.
+    beside the result in a new folder per run.
     """
     responses = tables.responses(spark, root)
     columns = corr.correctable_columns(responses, [config.key])
@@ -102,5 +104,6 @@ def corrections_upsert_stream(spark: SparkSession, root: str, config: BuildConfi
         spark, "response_id bigint, variable string, value_after double, correction_id bigint, corrections bigint",
     )
     answered = corr.with_value_before(win, responses, columns, config.key)
-    corr.apply_winners(responses, win, columns, config.key).write.mode("overwrite").parquet(f"{where}/responses_corrected")
+    corrected = corr.apply_winners(responses, win, columns, config.key)
+    corrected.write.mode("errorifexists").parquet(f"{where}/responses_corrected/run-{uuid.uuid4().hex[:12]}")
     return answered
