@@ -118,3 +118,20 @@ def test_value_of_picks_the_named_column(spark):
     df = spark.createDataFrame([("a", 1, 2.5), ("b", 1, 2.5)], "variable string, a int, b double")
     got = [r[0] for r in df.selectExpr(corr.value_of("variable", ["a", "b"])).collect()]
     assert got == [1.0, 2.5]
+
+
+def test_quarantine_query_lists_unusable_corrections(spark, odd):
+    from tableprep.plans.corrections import correction_quarantine
+
+    import oracle
+
+    rows = correction_quarantine(spark, odd).collect()
+    con = oracle.duck(odd)
+    known = {r[0] for r in con.execute("SELECT DISTINCT response_id FROM responses").fetchall()}
+    columns = {r[0] for r in con.execute("DESCRIBE responses").fetchall()} - {"response_id"}
+    for r in rows:
+        bad_var = r["variable"] not in columns
+        assert r["reason"] == ("unknown variable" if bad_var else "unknown response")
+        assert bad_var or r["response_id"] not in known
+    ids = [r["correction_id"] for r in rows]
+    assert len(ids) == len(set(ids))
