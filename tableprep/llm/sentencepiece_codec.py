@@ -28,8 +28,8 @@ from tableprep.llm.shared import slices, table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Units that a worker remembers; it starts anew beyond them.
-REMEMBERED = 400_000
+#: New units that a worker remembers before it forgets those it did not need for a while.
+REMEMBERED = 250_000
 
 
 class Codec:
@@ -47,6 +47,7 @@ class Codec:
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.decimal = [str(i) for i in range(size)]
         self.seen: dict[str, tuple[tuple[int, ...], str]] = {}
+        self.older: dict[str, tuple[tuple[int, ...], str]] = {}
 
     def merge(self, unit: str) -> list[int]:
         """The ids of one unit, by the agenda."""
@@ -85,8 +86,10 @@ class Codec:
     def learn(self, units: set[str]) -> None:
         """Encode new units and compare each with the library's encoding."""
         if len(self.seen) + len(units) > REMEMBERED:
-            self.seen.clear()
-        new = list(units - self.seen.keys())
+            self.seen, self.older = {}, self.seen
+        new = units - self.seen.keys()
+        self.seen.update((unit, self.older[unit]) for unit in new & self.older.keys())
+        new = list(new - self.seen.keys())
         for unit, expected in zip(new, self.library.encode([unit[1:].replace(SPACE, " ") for unit in new], num_threads=1)):
             ids = self.merge(unit)
             if ids != expected and unit != SPACE:  # a lone space sign is no text of its own to the library

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -40,6 +41,11 @@ LAYOUT = {
 }
 
 
+#: The letters that a byte-level vocabulary writes for bytes.
+PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+LETTERS = dict(zip([b for b in range(256) if b not in PRINTED], range(256, 512)))
+
+
 class Encoder:
     """The tokenizers library behind a memory of parts already encoded."""
 
@@ -50,19 +56,27 @@ class Encoder:
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
         self.model, self.splitter = self.library.model, self.library.pre_tokenizer
         self.units: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def pieces(self, unit: str) -> list[str]:
+        """The parts of a unit that the model encodes one by one, as it spells them."""
+        word = unit[1:] if unit[0] == " " else unit
+        if word.isalpha():
+            return [unit.encode().decode("latin-1").translate(LETTERS)]
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            return [unit[:-1].encode().decode("latin-1").translate(LETTERS), word[-1]]
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(unit)]
 
     def learn(self, units: set[str]) -> None:
-        if max(len(self.units) + len(units), len(self.pieces)) > REMEMBERED:
-            self.units.clear()
-            self.pieces.clear()
-        pieces = self.pieces
-        for unit in units - self.units.keys():
-            found = [piece for piece, _ in self.splitter.pre_tokenize_str(unit)]
-            for piece in found:
-                if piece not in pieces:
-                    pieces[piece] = np.array([token.id for token in self.model.tokenize(piece)], "<u4").tobytes()
-            self.units[unit] = b"".join([pieces[piece] for piece in found])
+        """Encode new units. What was not needed for a while is forgotten."""
+        if len(self.units) + len(units) > REMEMBERED:
+            self.units, self.older = {}, self.units
+        known, older, tokenize = self.units, self.older, self.model.tokenize
+        for unit in units - known.keys():
+            ids = older.get(unit)
+            if ids is None:
+                ids = array("I", [token.id for piece in self.pieces(unit) for token in tokenize(piece)]).tobytes()
+            known[unit] = ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
