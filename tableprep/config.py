@@ -82,8 +82,10 @@ class BuildConfig:
     logistic_max_iter: int = 3000
     forest_trees: int = 350
     forest_min_leaf: int = 2
-    forest_max_depth: int = 30
-    tree_memory_mb: int = 2048
+    forest_max_depth: int = 30  # the deepest trees that MLlib grows
+    tree_memory_mb: int = 512
+    tree_bins: int = 128
+    parallel_fits: int = 6
     boost_rounds: int = 300
     boost_depth: int = 4
     boost_rate: float = 0.05

@@ -50,7 +50,7 @@ def exact_medians(
     counts: DataFrame,
     distinct_limit: int = 200_000,
     buckets: int = 1024,
-    max_rounds: int = 12,
+    max_rounds: int = 1100,  # enough to part any two doubles
 ) -> DataFrame:
     """Exact median per numeric variable: the mean of the two middle values.
 

@@ -200,7 +200,7 @@ def approx_column_profile(
     df: DataFrame,
     columns: Sequence[str],
     codes: MissingCodes,
-    rsd: float = 0.02,
+    rsd: float = 0.01,
     exact_below: int = 1000,
 ) -> DataFrame:
     """Exact missing counts and approximate distinct counts per column.

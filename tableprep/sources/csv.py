@@ -45,7 +45,7 @@ def read_csv(
     for i, c in enumerate(raw.columns):
         col = sq.ident(c)
         checks.append(
-            f"(count({col}) > 0 AND coalesce(bool_and({col} RLIKE '^\\\\s*[-+]?[0-9]+\\\\s*$' OR {col} IS NULL), true)) AS i{i}"
+            f"(count({col}) > 0 AND coalesce(bool_and(({col} RLIKE '^\\\\s*[-+]?[0-9]+\\\\s*$' AND try_cast({col} AS BIGINT) IS NOT NULL) OR {col} IS NULL), true)) AS i{i}"
         )
         checks.append(f"coalesce(bool_and(try_cast({col} AS DOUBLE) IS NOT NULL OR {col} IS NULL), true) AS d{i}")
     flags = sq.aggregate(cleaned, checks).first()
