@@ -23,7 +23,7 @@ SLOTS = 1 << 15
 #: Texts that train the scorer at most; votes are counted over all texts.
 TRAINED_ON = 20_000
 #: The heuristics call few good texts bad, and each knows a kind of bad text that is not rare.
-WRONG, RIGHT = 0.02, 0.2
+WRONG, RIGHT = 0.002, 0.2
 #: Word bytes as letters (1), capitals (2), digits (3) and signs (4).
 KIND = np.select([np.isin(np.arange(256), np.r_[97:123, 128:256]), np.isin(np.arange(256), np.r_[65:91]), np.isin(np.arange(256), np.r_[48:58])], [1, 2, 3], 4)
 #: For each heuristic the value from which a text looks bad, and up to which it looks good.
