@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.llm.shared import written
+
 #: Opening words of common licence texts and the notices that stand for them.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -41,14 +43,16 @@ def terms(column: str) -> Column:
 
 
 def notice_scores(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """The best template for each notice: notice, license, score (cosine of TF-IDF vectors).
+    """The best template for each notice: key, license, score (cosine of TF-IDF vectors).
 
-    ``notices`` has distinct texts in notice; ``templates`` has license and text.
+    ``notices`` has distinct texts in notice, and their md5 is the key; a notice may
+    be long, so its words do not carry it. ``templates`` has license and text.
     Ties go to the first licence by name.
     """
-    given = notices.select("notice", F.explode(terms("notice")).alias("term")).groupBy("notice", "term").agg(F.count("*").alias("tf"))
+    given = notices.select(F.md5("notice").alias("key"), F.explode(terms("notice")).alias("term")).groupBy("key", "term").agg(F.count("*").alias("tf"))
+    given = written(given, "notice-words")
     known = templates.select("license", F.xxhash64("text").alias("id"), F.explode(terms("text")).alias("term")).groupBy("license", "id", "term").agg(F.count("*").alias("tf"))
-    total = notices.agg((F.count("*") + 1).alias("total"))
+    total = given.agg((F.count_distinct("key") + 1).alias("total"))
     seen = given.groupBy("term").agg(F.count("*").alias("df"))
 
     def weighted(rows: DataFrame, *keys: str) -> DataFrame:
@@ -56,10 +60,10 @@ def notice_scores(notices: DataFrame, templates: DataFrame) -> DataFrame:
         size = rows.groupBy(*keys).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"))
         return rows.join(size, list(keys)).select(*keys, "term", (F.col("w") / F.col("size")).alias("w"))
 
-    pairs = weighted(given, "notice").join(weighted(known, "license", "id").withColumnRenamed("w", "v"), "term")
-    scores = pairs.groupBy("notice", "license", "id").agg(F.sum(F.col("w") * F.col("v")).alias("score"))
-    best = scores.groupBy("notice").agg(F.min(F.struct((-F.round("score", 9)).alias("far"), "license")).alias("best"))
-    return best.select("notice", F.col("best.license").alias("license"), (-F.col("best.far")).alias("score"))
+    pairs = weighted(given, "key").join(weighted(known, "license", "id").withColumnRenamed("w", "v"), "term")
+    scores = pairs.groupBy("key", "license", "id").agg(F.sum(F.col("w") * F.col("v")).alias("score"))
+    best = scores.groupBy("key").agg(F.min(F.struct((-F.round("score", 9)).alias("far"), "license")).alias("best"))
+    return best.select("key", F.col("best.license").alias("license"), (-F.col("best.far")).alias("score"))
 
 
 def scan(files: DataFrame, templates: DataFrame | None = None, least: float = LEAST_SCORE) -> DataFrame:
@@ -75,17 +79,18 @@ def scan(files: DataFrame, templates: DataFrame | None = None, least: float = LE
     templates = templates or files.sparkSession.createDataFrame(TEMPLATES, "license string, text string")
     lines = f"array_join(filter(split(text, '\\n'), line -> line rlike '{SPEAKS}'), '\\n')"
     notice = F.expr(f"nullif(if(path rlike '{LICENSE_FILE}', trim(text), if(text rlike '{SPEAKS}', {lines}, '')), '')")
-    named = files.withColumn("__notice", notice).withColumn("__dir", F.expr("regexp_extract(path, '^(.*)/[^/]*$', 1)"))
-    scores = notice_scores(named.where("__notice is not null").select(F.col("__notice").alias("notice")).distinct(), templates).where(F.col("score") >= least)
-    scores = scores.selectExpr("notice as __notice", "license as __own", "score as __score")
+    named = files.withColumn("__notice", notice).withColumn("__key", F.md5("__notice")).withColumn("__dir", F.expr("regexp_extract(path, '^(.*)/[^/]*$', 1)"))
+    # Every use of the scores below reads this table.
+    scores = written(notice_scores(named.where("__notice is not null").select(F.col("__notice").alias("notice")).distinct(), templates).where(F.col("score") >= least), "notice-scores")
+    scores = scores.selectExpr("key as __key", "license as __own", "score as __score")
 
-    own = named.where(f"path rlike '{LICENSE_FILE}'").select("__dir", "__notice").distinct().join(scores, "__notice")
+    own = named.where(f"path rlike '{LICENSE_FILE}'").select("__dir", "__key").distinct().join(scores, "__key")
     above = own.groupBy("__dir").agg(F.min(F.struct((-F.col("__score")).alias("far"), F.col("__own").alias("license"))).alias("best"))
     parents = named.where("path is not null").select("__dir").distinct().withColumn("part", F.expr("split(__dir, '/')"))
     parents = parents.select(F.col("__dir").alias("dir"), F.explode(F.expr("transform(sequence(0, size(part)), n -> struct(n as depth, array_join(slice(part, 1, n), '/') as up))")).alias("a"))
     nearest = parents.join(above, F.expr("a.up = __dir")).groupBy("dir").agg(F.max_by("best", "a.depth").alias("__up"))
 
-    found = named.join(scores, "__notice", "left").join(nearest.withColumnRenamed("dir", "__dir"), "__dir", "left")
+    found = named.join(scores, "__key", "left").join(nearest.withColumnRenamed("dir", "__dir"), "__dir", "left")
     columns = [F.col(f"`{c}`") for c in files.columns]
     return found.select(
         *columns,

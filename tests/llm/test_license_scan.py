@@ -1,5 +1,7 @@
 """Licence notices and inheritance on a small made-up tree."""
 
+from hashlib import md5
+
 from tableprep.llm.license_scan import TEMPLATES, notice_scores, scan
 
 
@@ -27,5 +29,5 @@ def test_tree(spark):
 
 def test_every_template_finds_itself(spark):
     known = spark.createDataFrame(TEMPLATES, "license string, text string")
-    found = {r.notice: (r.license, r.score) for r in notice_scores(known.selectExpr("text as notice"), known).collect()}
-    assert all(found[text][0] == license and found[text][1] > 0.999 for license, text in TEMPLATES)
+    found = {r.key: (r.license, r.score) for r in notice_scores(known.selectExpr("text as notice"), known).collect()}
+    assert all(found[md5(text.encode()).hexdigest()][0] == license and found[md5(text.encode()).hexdigest()][1] > 0.999 for license, text in TEMPLATES)
