@@ -136,8 +136,8 @@ def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): one row (node, component) for each linked node.
 
     Alternates two star contractions, each a pair of shuffles over the links,
-    until nothing changes; the number of rounds grows with the logarithm of
-    the longest path. ``component`` is the smallest node. No links: no rows.
+    until each node has one link, to the centre of its star; the number of
+    rounds grows with the logarithm of the longest path. ``component`` is the smallest node. No links: no rows.
     """
 
     def pull(pairs: DataFrame, both: bool) -> DataFrame:
@@ -153,13 +153,11 @@ def components(links: DataFrame) -> DataFrame:
         return moved.distinct()
 
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
-    while True:
+    tangled = 1
+    while tangled:
         links = written(pull(pull(links, True), False), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
+        ends = links.selectExpr("a as node", "1 as up").unionByName(links.selectExpr("b as node", "0 as up"))
+        tangled = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").count()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
