@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 from tableprep.functions import sqltext as sq
 from tableprep.functions.missing import MissingCodes, is_numeric
 from tableprep.operators.profile import is_observed, value_counts
+from tableprep.session import cut_lineage
 
 MODE_BINARY = "mode_binary"
 MEDIAN_NUMERIC = "median_numeric"
@@ -186,6 +187,37 @@ def imputation_log(spark, fills: Sequence[ColumnFill]) -> DataFrame:
     )
 
 
+def fills_by_group(df: DataFrame, fills: Sequence[ColumnFill], codes: MissingCodes, group: str) -> DataFrame:
+    """For each fill and group, the value that its method gives on the group's rows alone.
+
+    Returns the group, variable, method, fill_number and fill_text (null when
+    the group has no observed value), the pooled fill and the group's missing cells.
+    """
+    pooled = imputation_log(df.sparkSession, fills).select(
+        "variable", "method", F.col("fill_number").alias("pooled_fill_number"), F.col("fill_text").alias("pooled_fill_text"),
+    )
+    names = [f.variable for f in fills]
+    if not names:
+        return pooled.selectExpr(
+            f"cast(null as {df.schema[group].dataType.simpleString()}) as {sq.ident(group)}", "variable", "method",
+            "0D as fill_number", "'' as fill_text", "pooled_fill_number", "pooled_fill_text", "0L as missing_filled_n",
+        )
+    # Modes and medians are taken per variable; here each group's column counts as one.
+    counts = value_counts(df, names, codes, group_cols=[group]).withColumnRenamed("variable", "_column")
+    counts = cut_lineage(counts.withColumn("variable", F.concat_ws(":", F.xxhash64(group), "_column")))
+    numeric = [f.variable for f in fills if f.method == MEDIAN_NUMERIC]
+    missing = F.coalesce(F.sum(F.when(~is_observed(), F.col("n"))), F.lit(0)).cast("bigint")
+    found = counts.groupBy("variable", group, "_column").agg(missing.alias("missing_filled_n"))
+    found = found.join(modes(counts), "variable", "left")
+    found = found.join(exact_medians(counts.filter(sq.name_in("_column", numeric))), "variable", "left")
+    number = F.when(F.col("method") == MODE_BINARY, F.col("mode_number")).when(F.col("method") == MEDIAN_NUMERIC, F.col("median"))
+    return found.drop("variable").withColumnRenamed("_column", "variable").join(F.broadcast(pooled), "variable").select(
+        group, "variable", "method", number.alias("fill_number"),
+        F.when(F.col("method") == MODE_CATEGORICAL, F.col("mode_text")).alias("fill_text"),
+        "pooled_fill_number", "pooled_fill_text", "missing_filled_n",
+    )
+
+
 def apply_fills(df: DataFrame, fills: Sequence[ColumnFill]) -> DataFrame:
     """Fill the gaps in one ``select``; a median fill widens the column to double."""
     by_name = {f.variable: f for f in fills}

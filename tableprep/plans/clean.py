@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tableprep.config import DEFAULT_CONFIG, BuildConfig
 from tableprep.operators import derive, impute
+from tableprep.operators.recode import null_special_codes
 from tableprep.operators.rows import SHARE_COLUMN, row_filter_log, row_missing_fraction
 from tableprep.plans.quality import QualityBuild, quality_from_tables
 
@@ -53,6 +54,15 @@ def item_rules_after_fill(qb: QualityBuild, filled: DataFrame, items: list[str])
     return derive.item_domains(filled, items)
 
 
+def complete_rows(table: DataFrame, core: list[str], cfg: BuildConfig) -> DataFrame:
+    """Rows with an outcome and enough core answers, with the share of those missing."""
+    return (
+        table.filter(F.col(cfg.outcome).isNotNull())
+        .withColumn(SHARE_COLUMN, row_missing_fraction(table, core))
+        .filter(F.col(SHARE_COLUMN) <= F.lit(cfg.row_missing_limit))
+    )
+
+
 def build_clean(qb: QualityBuild) -> CleanBuild:
     """Apply the two row filters, impute and add the derived columns.
 
@@ -63,12 +73,7 @@ def build_clean(qb: QualityBuild) -> CleanBuild:
     retained = qb.retained
     core = [c for c in cfg.core_columns if c in retained]
     table = qb.work.select(*keys, *retained)
-    share = row_missing_fraction(table, core)
-    filtered = (
-        table.filter(F.col(cfg.outcome).isNotNull())
-        .withColumn(SHARE_COLUMN, share)
-        .filter(F.col(SHARE_COLUMN) <= F.lit(cfg.row_missing_limit))
-    )
+    filtered = complete_rows(table, core, cfg)
     to_fill = [c for c in retained if c not in (cfg.outcome, SHARE_COLUMN)]
     fills = impute.plan_fills(filtered, to_fill, qb.codes)
     filled = impute.apply_fills(filtered, fills)
@@ -108,6 +113,15 @@ def imputation_log_job(spark: SparkSession, root: str, config: BuildConfig = DEF
     return clean_from_tables(spark, root, config).imputation_log()
 
 
+def imputation_log_by_wave(spark: SparkSession, root: str, config: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fill values computed within each fielding wave beside the pooled ones, to show drift between waves."""
+    cb = clean_from_tables(spark, root, config)
+    q = cb.quality
+    columns = ["wave", *[c for c in cb.retained if c != "wave"]]
+    rows = complete_rows(null_special_codes(q.raw.select(columns), q.codes, keep=config.id_columns), cb.core, config)
+    return impute.fills_by_group(rows, cb.fills, q.codes, "wave")
+
+
 def impute_auto_job(spark: SparkSession, root: str, config: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
     """The filtered table with every gap filled by its column's method."""
     cb = clean_from_tables(spark, root, config)
