@@ -30,6 +30,8 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: New units that a worker remembers before it forgets those it did not need for a while.
 REMEMBERED = 250_000
+#: Characters up to which searching a list is quicker than keeping a heap.
+SHORT = 32
 
 
 class Codec:
@@ -46,14 +48,33 @@ class Codec:
         self.rank = {name: -self.library.get_score(i) for i, name in names.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.decimal = [str(i) for i in range(size)]
-        self.seen: dict[str, tuple[tuple[int, ...], str]] = {}
-        self.older: dict[str, tuple[tuple[int, ...], str]] = {}
+        #: For each unit its ids, the same as decimal numbers, and the text they stand for.
+        self.seen: dict[str, tuple[tuple[int, ...], str, str]] = {}
+        self.older: dict[str, tuple[tuple[int, ...], str, str]] = {}
+
+    def joined(self, unit: str) -> list[str]:
+        """The symbols of a short unit: its agenda is a plain list of the scores of adjacent pairs."""
+        rank, never = self.rank.get, float("inf")
+        symbols = list(unit)
+        agenda = [rank(pair, never) for pair in map(str.__add__, unit, unit[1:])]
+        while agenda:
+            best = min(agenda)
+            if best == never:
+                break
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(symbols[i] + symbols[i + 1], never)
+            if i:
+                agenda[i - 1] = rank(symbols[i - 1] + symbols[i], never)
+        return symbols
 
     def merge(self, unit: str) -> list[int]:
-        """The ids of one unit, by the agenda."""
+        """The ids of one unit, by the agenda; a heap keeps that of a long unit."""
         rank = self.rank
-        symbols: list[str] = list(unit)
-        if len(symbols) > 1:
+        symbols = self.joined(unit) if len(unit) <= SHORT else list(unit)
+        if len(unit) > SHORT:
             after = list(range(1, len(symbols) + 1))
             before = list(range(-1, len(symbols) - 1))
             agenda = [(rank[pair], i, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in rank]
@@ -90,11 +111,14 @@ class Codec:
         new = units - self.seen.keys()
         self.seen.update((unit, self.older[unit]) for unit in new & self.older.keys())
         new = list(new - self.seen.keys())
-        for unit, expected in zip(new, self.library.encode([unit[1:].replace(SPACE, " ") for unit in new], num_threads=1)):
-            ids = self.merge(unit)
-            if ids != expected and unit != SPACE:  # a lone space sign is no text of its own to the library
-                raise ValueError(f"the agenda and the library differ on {unit!r}: {ids} and {expected}")
-            self.seen[unit] = tuple(ids), ",".join([self.decimal[i] for i in ids])
+        if not new:
+            return
+        coded = [self.merge(unit) for unit in new]
+        expected = self.library.encode([unit[1:].replace(SPACE, " ") for unit in new], num_threads=1)
+        for unit, ids, other, text in zip(new, coded, expected, self.library.decode(coded, num_threads=1)):
+            if ids != other and unit != SPACE:  # a lone space sign is no text of its own to the library
+                raise ValueError(f"the agenda and the library differ on {unit!r}: {ids} and {other}")
+            self.seen[unit] = tuple(ids), ",".join([self.decimal[i] for i in ids]), text
 
     def units(self, text: str) -> list[str]:
         """The space-led parts of a text, each beginning with the sign for a space."""
@@ -105,15 +129,23 @@ class Codec:
             return UNIT.findall(text)
         return [SPACE + word for word in text[1:].split(SPACE)]
 
-    def encode(self, texts: list[str | None]) -> list[tuple[list[int], str]]:
-        """For each text its ids, and the same as decimal numbers joined by commas."""
+    def known(self, texts: list[str | None]) -> Iterator[list[tuple[tuple[int, ...], str, str]]]:
+        """For each text what is known of its units, in order."""
         split = [self.units(text or "") for text in texts]
         self.learn(set(chain.from_iterable(split)))
-        out = []
-        for units in split:
-            found = [self.seen[unit] for unit in units]
-            out.append((list(chain.from_iterable([ids for ids, _ in found])), ",".join([numbers for _, numbers in found])))
-        return out
+        seen = self.seen
+        return ([seen[unit] for unit in units] for units in split)
+
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        """The ids of each text."""
+        return [list(chain.from_iterable([ids for ids, _, _ in units])) for units in self.known(texts)]
+
+    def spelled(self, texts: list[str | None]) -> list[tuple[str, str]]:
+        """For each text its ids as decimal numbers joined by commas, and the text decoded from them.
+
+        Decoding drops the space that leads a text, so the units' texts are joined by one.
+        """
+        return [(",".join([x for _, x, _ in units]), " ".join([x for _, _, x in units])) for units in self.known(texts)]
 
 
 @lru_cache(maxsize=1)
@@ -132,21 +164,20 @@ def _coded(where: Callable[[], str], digest: bool) -> Callable[[Iterable[pa.Reco
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(where())
         for part in slices(batches):
-            coded = coder.encode(part.column("text").to_pylist())
-            ids = [x for x, _ in coded]
+            texts = part.column("text").to_pylist()
             if digest:
-                decoded = [coder.library.decode(x) if x else "" for x in ids]
+                coded = coder.spelled(texts)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").cast(pa.int64()),
-                        pa.array([len(x) for x in ids], pa.int64()),
-                        pa.array([hashlib.sha256(numbers.encode()).hexdigest() for _, numbers in coded]),
-                        pa.array([hashlib.sha256(text.encode()).hexdigest() for text in decoded]),
+                        pa.array([numbers.count(",") + (numbers != "") for numbers, _ in coded], pa.int64()),
+                        pa.array([hashlib.sha256(numbers.encode()).hexdigest() for numbers, _ in coded]),
+                        pa.array([hashlib.sha256(text.encode()).hexdigest() for _, text in coded]),
                     ],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
                 )
             else:
-                yield part.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
+                yield part.append_column("token_ids", pa.array(coder.encode(texts), pa.list_(pa.int32())))
 
     return run
 

@@ -32,8 +32,9 @@ def path(name):
 def test_agenda_matches_library():
     library = SentencePieceProcessor(model_file=path(MODEL))
     got = Codec(path(MODEL)).encode(texts())
-    assert [ids for ids, _ in got] == [library.encode(text or "") for text in texts()]
-    assert all(numbers == ",".join(map(str, ids)) for ids, numbers in got)
+    assert got == [library.encode(text or "") for text in texts()]
+    spelled = Codec(path(MODEL)).spelled(texts())
+    assert spelled == [(",".join(map(str, ids)), library.decode(ids) if ids else "") for ids in got]
 
 
 def test_parts_match_whole_texts():
