@@ -133,8 +133,7 @@ class Codec:
         """For each text what is known of its units, in order."""
         split = [self.units(text or "") for text in texts]
         self.learn(set(chain.from_iterable(split)))
-        seen = self.seen
-        return ([seen[unit] for unit in units] for units in split)
+        return (list(map(self.seen.__getitem__, units)) for units in split)
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """The ids of each text."""
@@ -145,7 +144,11 @@ class Codec:
 
         Decoding drops the space that leads a text, so the units' texts are joined by one.
         """
-        return [(",".join([x for _, x, _ in units]), " ".join([x for _, _, x in units])) for units in self.known(texts)]
+        out = []
+        for units in self.known(texts):
+            _, numbers, words = zip(*units) if units else ((), (), ())
+            out.append((",".join(numbers), " ".join(words)))
+        return out
 
 
 @lru_cache(maxsize=1)
