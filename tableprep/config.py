@@ -81,11 +81,12 @@ class BuildConfig:
     silhouette_sample: int = 3000
     logistic_max_iter: int = 3000
     forest_trees: int = 350
+    grove_trees: int = 50  # trees of a forest that are fit together
     forest_min_leaf: int = 2
     forest_max_depth: int = 30  # the deepest trees that MLlib grows
     tree_memory_mb: int = 512
     tree_bins: int = 128
-    parallel_fits: int = 6
+    parallel_fits: int = 12
     boost_rounds: int = 300
     boost_depth: int = 4
     boost_rate: float = 0.05

@@ -59,3 +59,20 @@ def test_tree_models_learn_a_planted_signal(spark):
         scored = models.fit_and_score(df, "id", ["a", "b", "c"], "y", model, cfg, 450)
         assert scored.count() == 150
         assert roc_auc(scored, "label", "probability").first()["auc_roc"] > 0.9
+
+
+def test_groves_make_one_forest(spark):
+    """Made-up rows; the groves hold 4, 4 and 2 trees and count by them."""
+    rng = np.random.default_rng(3)
+    rows = [(i, float(a), float(b), int(a > b), i % 4 == 0) for i, (a, b) in enumerate(rng.normal(size=(200, 2)))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, y int, is_test boolean")
+    parts = models.estimators(models.FOREST, BuildConfig(forest_trees=10, grove_trees=4), 150)
+    fitted = [models.fit(df, ["a", "b"], "y", part, 150) for part in parts]
+    assert [model.getNumTrees for model in fitted] == [4, 4, 2]
+
+    def scores(groves):
+        return {r["id"]: r["probability"] for r in models.score(df, "id", ["a", "b"], "y", groves).collect()}
+
+    alone = [scores([model]) for model in fitted]
+    for row, probability in scores(fitted).items():
+        assert probability == pytest.approx(sum(n * s[row] for n, s in zip((4, 4, 2), alone)) / 10)
