@@ -2,20 +2,24 @@
 
 Notices are the lines of a file that speak of licences, or a whole licence file. A
 notice and the templates are sparse vectors of words weighted by how rare these are
-among all notices; the template at the smallest angle names the licence. A file
-without a notice takes the licence of the nearest directory above that has a licence
-file. Equal notices are scored once and directories are joined instead of files, so
-neither a common notice nor a large folder gathers its files in one task.
+among all notices; the template at the smallest angle names the licence. A licence
+file is compared as a whole, and its paragraphs and lines one by one, as it may hold
+a full licence or name one amid other text. A file without a notice takes the licence
+of the nearest directory above that has a licence file. Equal notices are scored once
+and directories are joined instead of files, so neither a common notice nor a large
+folder gathers its files in one task.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.llm.shared import written
 
-#: Opening words of common licence texts and the notices that stand for them.
+#: Opening words of common licence texts and the notices that stand for them, then the full texts.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
@@ -32,10 +36,15 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. CC BY-NC 4.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("Proprietary", "All rights reserved."),
+    *sorted((text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in resources("tableprep.llm").joinpath("licenses").iterdir()),
 ]
+#: Many licences open with this one's words, so it names a licence file only when nothing else does.
+RESERVED = "Proprietary"
 SPEAKS = "(?i)licen[sc]e|copyright|all rights reserved|public domain|permission is hereby|redistribut|creative commons|CC BY"
 LICENSE_FILE = "(?i)(^|/)(licen[sc]e|copying|notice)([.-][^/]*)?$"
 LEAST_SCORE = 0.5
+#: What ends a line, and a paragraph.
+BREAK, GAP = r"\\n", r"\\n\\s*\\n"
 
 
 def terms(column: str) -> Column:
@@ -77,11 +86,19 @@ def scan(files: DataFrame, templates: DataFrame | None = None, least: float = LE
     """
     files = files.drop("license", "license_score", "license_from")
     templates = templates or files.sparkSession.createDataFrame(TEMPLATES, "license string, text string")
-    lines = f"array_join(filter(split(text, '\\n'), line -> line rlike '{SPEAKS}'), '\\n')"
+    speaking = f"filter(split({{}}, '{{}}'), part -> part rlike '{SPEAKS}')"
+    lines = f"array_join({speaking.format('text', BREAK)}, '\\n')"
     notice = F.expr(f"nullif(if(path rlike '{LICENSE_FILE}', trim(text), if(text rlike '{SPEAKS}', {lines}, '')), '')")
-    named = files.withColumn("__notice", notice).withColumn("__key", F.md5("__notice")).withColumn("__dir", F.expr("regexp_extract(path, '^(.*)/[^/]*$', 1)"))
+    whole = f"coalesce(path rlike '{LICENSE_FILE}', false)"
+    named = files.withColumn("__notice", notice).withColumn("__key", F.expr(f"concat(md5(__notice), if({whole}, '/', ''))")).withColumn("__dir", F.expr("regexp_extract(path, '^(.*)/[^/]*$', 1)"))
+    parts = f"concat(array(__notice, {lines.replace('text', '__notice')}), {speaking.format('__notice', BREAK)}, {speaking.format('__notice', GAP)})"
+    notices = named.where("__notice is not null").select("__key", "__notice").distinct()
+    parts = notices.select("__key", F.explode(F.expr(f"array_distinct(if(__key like '%/', {parts}, array(__notice)))")).alias("notice"))
+    scores = notice_scores(parts.select("notice").distinct(), templates).where(F.col("score") >= least)
+    best = F.min(F.struct((F.col("license") == RESERVED).alias("last"), (-F.col("score")).alias("far"), "license")).alias("best")
+    best = parts.select("__key", F.md5("notice").alias("key")).join(scores, "key").groupBy("__key").agg(best)
     # Every use of the scores below reads this table.
-    scores = written(notice_scores(named.where("__notice is not null").select(F.col("__notice").alias("notice")).distinct(), templates).where(F.col("score") >= least), "notice-scores")
+    scores = written(best.selectExpr("__key as key", "best.license as license", "-best.far as score"), "notice-scores")
     scores = scores.selectExpr("key as __key", "license as __own", "score as __score")
 
     own = named.where(f"path rlike '{LICENSE_FILE}'").select("__dir", "__key").distinct().join(scores, "__key")

@@ -27,6 +27,19 @@ def test_tree(spark):
     assert scan(table.limit(0)).count() == 0
 
 
+def test_licence_files(spark):
+    full = [(license, text) for license, text in TEMPLATES if len(text) > 1000]
+    assert {"MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"} <= {license for license, _ in full}
+    # Made-up holder and prose.
+    owned = [(license, "Copyright (c) 2021 Jo Example\nAll rights reserved.\n\n" + " ".join(text.split())) for license, text in full]
+    prose = "\n".join(f"Part {i} tells of rivers, harbours and the long way to market town {i}." for i in range(60))
+    amid = [("MIT", f"{prose}\nReleased under the MIT License.\n{prose}"), ("Apache-2.0", f"{prose}\n\nLicensed under the Apache\nLicense, Version 2.0.\n\n{prose}"), (None, prose)]
+    want = full + owned + amid
+    rows = [row for i, (_, text) in enumerate(want) for row in ((f"{i}/LICENSE", text), (f"{i}/src/x.py", "code"))]
+    got = {r.path: r.license for r in scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: license for i, (license, _) in enumerate(want) for path in (f"{i}/LICENSE", f"{i}/src/x.py")}
+
+
 def test_every_template_finds_itself(spark):
     known = spark.createDataFrame(TEMPLATES, "license string, text string")
     found = {r.key: (r.license, r.score) for r in notice_scores(known.selectExpr("text as notice"), known).collect()}
