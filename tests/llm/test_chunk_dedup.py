@@ -4,7 +4,7 @@ import random
 
 import pyarrow as pa
 
-from tableprep.llm.chunk_dedup import chunks, repeated_passages, without_repeats
+from tableprep.llm.chunk_dedup import chunks, repeated_passages, runs, without_repeats
 
 
 def made_up_text(rng, words):
@@ -39,3 +39,33 @@ def test_planted_passages(spark):
         cut = len(text) - len(got[i])
         assert 64 <= len(text.encode()) - len(got[i].encode()) <= len(passages[i % 30].encode()) + 2 and cut > 0
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_short_passages_are_all_found(spark):
+    rng = random.Random(4)
+    passages = [made_up_text(rng, 51) for _ in range(3000)]
+    rows = [(i, f"{made_up_text(rng, 20)} {passages[i % 3000]} {made_up_text(rng, 20)}") for i in range(6000)]
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 6000
+
+
+def test_no_text_is_lost_and_chance_neighbours_are_no_passage(spark):
+    rng = random.Random(5)
+    a, b, c = (made_up_text(rng, 60) for _ in range(3))
+    apart = [made_up_text(rng, 60) for _ in range(6)]
+    # The middle one shares one half with each of the others, and the halves touch.
+    rows = [(1, f"{apart[0]} {a}"), (2, f"{apart[1]} {b} {c} {apart[2]}"), (3, f"{apart[3]} {a} {b} {apart[4]}"), (4, f"{c} {apart[5]}")]
+    left = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for passage in (a, b, c, *apart):
+        inner = passage[130:-130]
+        assert inner and sum(inner in text for text in left.values()) == 1
+    assert left[1] == rows[0][1] and left[2] == rows[1][1]
+    same = spark.createDataFrame([(i, a) for i in (3, 1, 2)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeats(same).collect()} == {1: a, 2: "", 3: ""}
+
+
+def test_runs_match_whole():
+    rng = random.Random(6)
+    # Common bits of text, made up, that touch in other orders elsewhere.
+    bits = [made_up_text(rng, 8)[:40] for _ in range(4)]
+    row, begin, end, digest = runs(*chunks(pa.array(["".join(bits) * 3, None, "", "".join(bits[::-1]) * 3])))
+    assert (end - begin >= 64).all() and not set(digest[row == 0]) & set(digest[row == 3])
