@@ -25,6 +25,8 @@ GRAMS_AT_ONCE = 8192
 UNKNOWN = "und"
 #: Texts less similar than this to every language are no language; chance gives 0.03 with this many dimensions.
 LEAST_SCORE = 0.1
+#: Each letter is the middle of one triple. Texts with fewer than SHORT letters cannot be judged; up to LONG the limit grows with them.
+SHORT, LONG = 8, 25
 
 
 @lru_cache(maxsize=1)
@@ -125,8 +127,18 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
-    """``docs`` without the rows that resemble none of the languages named in their own ``lang`` column."""
-    return identify(docs, learn(docs)).where(f"__lang != '{UNKNOWN}' and __score >= {least}").drop("__lang", "__score")
+    """``docs`` without the rows that resemble none of the languages named in their own ``lang`` column.
+
+    The fewer letters a text has, the less it must resemble one, and very short
+    texts stay. Texts without a letter go. If no row names a language, all stay.
+    """
+    prototypes = learn(docs)
+    if not prototypes:
+        return docs
+    count = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    limit = F.when(count < SHORT, 0).otherwise(least * F.least(count / LONG, F.lit(1)))
+    known = (F.col("__lang") != UNKNOWN) & ((F.col("__score") >= least) | (F.col("__score") >= limit))
+    return identify(docs, prototypes).where(known).drop("__lang", "__score")
 
 
 def held_out() -> Column:

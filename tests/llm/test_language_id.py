@@ -31,3 +31,12 @@ def test_odd_rows(spark):
     assert got[:4] == ["en", "de", "und", "und"] and got[5] == "en"
     assert sorted(r.text for r in in_known_language(docs).collect()) == sorted([rows[0][0], rows[1][0], rows[5][0]])
     assert learn(docs.limit(0)) == {} and {r["__lang"] for r in identify(docs, {}).collect()} == {"und"}
+
+
+def test_short_texts_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text", "lang")
+    # Made-up short texts, and a long one in a script that no other text has.
+    short, foreign = ["Avec.", "A.", "Edrere.", "Zq", "Xylo"], "日本語のテキストです" * 5
+    kept = {r.text for r in in_known_language(docs.unionByName(spark.createDataFrame([(t, None) for t in [*short, foreign]], "text string, lang string"))).collect()}
+    assert kept >= set(short) and foreign not in kept
+    assert in_known_language(docs.selectExpr("text", "cast(null as string) as lang")).count() == docs.count()
