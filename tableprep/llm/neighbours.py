@@ -1,7 +1,8 @@
 """Nearest neighbours by multiprobe p-stable hashing.
 
-Vectors are lifted to equal length, so that the nearest lifted vector has the
-largest inner product. Each table hashes a vector to the cell it falls into on a
+Vectors are split into bands of similar length and lifted to the length of the
+longest in their band, so that the nearest lifted vector has the largest inner
+product. Each table hashes a vector to the cell it falls into on a
 few random lines. A query visits its own cell and neighbouring ones, those first
 that it lies closest to, as they most likely hold its neighbours. What the tables
 find is merged and ranked by the exact inner product.
@@ -25,6 +26,8 @@ from tableprep.llm.shared import by_key, table
 
 TABLES, LINES, WIDTH, PROBES = 12, 10, 2.5, 100
 BLOCK, QUERIES = 8192, 4096
+#: How many times as long as the shortest the longest vector of a band may be, and the vectors from which on a band is hashed.
+BAND, HASHED = 1.25, 128
 
 
 @lru_cache(maxsize=2)
@@ -47,41 +50,59 @@ def named(cell: np.ndarray) -> np.ndarray:
     return (cell * (2 * np.arange(1, LINES + 1) ** 9 + 1)).sum(axis=-1)
 
 
-def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, longest: float, k: int) -> Iterator[tuple[int, int, float]]:
+def bands(size: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of vectors of similar length, longest first."""
+    order = np.argsort(-size, kind="stable")
+    first = 0
+    while first < len(order):
+        last = int(np.searchsorted(-size[order], -size[order[first]] / BAND, side="right"))
+        yield order[first:last]
+        first = last
+
+
+def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
     """(query, neighbour, inner product) of the k nearest found for each query, from one block of vectors."""
     size = np.linalg.norm(vectors, axis=1)
-    lifted = np.column_stack([vectors / longest, np.sqrt(np.maximum(0, 1 - (size / longest) ** 2))])
-    names = named(cells(lifted)[0])
-    order = np.argsort(names, axis=0, kind="stable")
-    ordered = np.take_along_axis(names, order, axis=0)
-    steps = lines(lifted.shape[1])[2]
+    always = np.zeros(len(ids), bool)
+    hashed = []
+    for band in bands(size):
+        if len(band) < HASHED:
+            always[band] = True
+            continue
+        longest = size[band[0]]
+        names = named(cells(np.column_stack([vectors[band] / longest, np.sqrt(np.maximum(0, 1 - (size[band] / longest) ** 2))]))[0])
+        order = np.argsort(names, axis=0, kind="stable")
+        hashed.append((band[order], np.take_along_axis(names, order, axis=0)))
+    steps = lines(vectors.shape[1] + 1)[2]
     unit = queries / np.linalg.norm(queries, axis=1)[:, None]
     home, within = cells(np.column_stack([unit, np.zeros(len(unit))]))
     for q in range(len(queries)):
-        found = np.zeros(len(ids), bool)
-        for t in range(TABLES):
+        found = always.copy()
+        for t in range(TABLES if hashed else 0):
             # The squared distance to a neighbouring cell tells how likely a neighbour lies there.
             down, up = within[q, t] ** 2, (1 - within[q, t]) ** 2
             far = (steps == -1) @ down + (steps == 1) @ up
             best = steps[np.argpartition(far, PROBES)[:PROBES]]
             visited = named(home[q, t] + best)
-            first, last = (np.searchsorted(ordered[:, t], visited, side=side) for side in ("left", "right"))
-            for a, b in zip(first[last > first], last[last > first]):
-                found[order[a:b, t]] = True
-        found &= ids != query_ids[q]
-        some = np.flatnonzero(found)
+            for places, ordered in hashed:
+                first, last = (np.searchsorted(ordered[:, t], visited, side=side) for side in ("left", "right"))
+                for a, b in zip(first[last > first], last[last > first]):
+                    found[places[a:b, t]] = True
+        other = ids != query_ids[q]
+        found &= other
+        some = np.flatnonzero(found if np.count_nonzero(found) >= k else other)
         score = (vectors[some] * queries[q]).sum(axis=1)
         for i in np.lexsort((ids[some], -score))[:k]:
             yield int(query_ids[q]), int(ids[some[i]]), float(score[i])
 
 
-def _searched(longest: float, k: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _searched(k: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in by_key(batches, "cell"):
             asks = group.column("asks").to_numpy()
             ids = group.column("vec_id").to_numpy()
             vectors = group.column("embedding").combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
-            found = list(nearest(ids[~asks], vectors[~asks], ids[asks], vectors[asks], longest, k)) if asks.any() and not asks.all() else []
+            found = list(nearest(ids[~asks], vectors[~asks], ids[asks], vectors[asks], k)) if asks.any() and not asks.all() else []
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64()), pa.array([x[2] for x in found], pa.float64())],
                 ["query_id", "vec_id", "score"],
@@ -106,14 +127,13 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
     if length is None:
         return vectors.selectExpr("vec_id as query_id", "0 as rank", "vec_id", "0D as score")
     vectors, queries = (x.where(F.size("embedding") == length.n) for x in (vectors, queries.distinct()))
-    rows, longest = vectors.agg(F.count("*"), F.max(F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + double(x) * x))"))).first()
-    blocks, asked = 1 + rows // BLOCK, 1 + queries.count() // QUERIES
+    blocks, asked = 1 + vectors.count() // BLOCK, 1 + queries.count() // QUERIES
     split = "int(pmod(xxhash64(vec_id, embedding), {}))"
     met = vectors.selectExpr("*", "false as asks", f"{split.format(blocks)} as x", f"explode(sequence(0, {asked - 1})) as y").unionByName(
         queries.selectExpr("*", "true as asks", f"{split.format(asked)} as y", f"explode(sequence(0, {blocks - 1})) as x")
     )
     met = met.selectExpr(f"x * {asked}L + y as cell", "vec_id", "asks", "embedding").repartition("cell").sortWithinPartitions("cell")
-    found = met.mapInArrow(_searched(longest, k), "query_id long, vec_id long, score double")
+    found = met.mapInArrow(_searched(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

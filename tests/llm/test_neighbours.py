@@ -1,6 +1,7 @@
 """Neighbour search against the exact answer."""
 
 import numpy as np
+import pytest
 
 from tableprep.llm import neighbours as module
 from tableprep.llm.neighbours import nearest_vectors, neighbours
@@ -22,6 +23,19 @@ def test_recall_on_embeddings(spark, data_dir, monkeypatch):
     assert all(abs(got[x] - want[x]) < 1e-12 for x in got.keys() & want.keys())
 
 
+@pytest.mark.parametrize("spread", ["one long", "all differ"])
+def test_recall_on_vectors_of_different_length(spark, data_dir, spread):
+    rows = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").orderBy("vec_id").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], np.float64)
+    factor = np.random.default_rng(1).lognormal(0, 0.3, len(ids)) if spread == "all differ" else np.where(np.arange(len(ids)) == 7, 100, 1)
+    vectors *= factor[:, None]
+    table = spark.createDataFrame(list(zip(ids.tolist(), vectors.tolist())), "vec_id long, embedding array<double>")
+    want = {(q, i) for q, _, i, _ in exact(ids, vectors)}
+    got = {(r.query_id, r.vec_id) for r in neighbours(table, table.where("vec_id % 20 = 0")).collect()}
+    print("recall", len(got & want) / len(want))
+    assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
 def test_odd_vectors_and_ties(spark):
     same = [3.0, 4.0]
     rows = [(i, same) for i in (5, 3, 9, 0, 7)] + [(11, None), (12, [0.0, 0.0]), (13, [float("nan"), 1.0]), (14, [1.0, None]), (15, [1.0]), (None, same), (20, [0.3, 0.4])]
