@@ -4,7 +4,7 @@ All of it is one native expression per text. An entity's letters and digits are
 permuted under a secret key in rounds that can be undone: one half of the
 characters is shifted by a digest of the other half. Two entities therefore never
 share a surrogate, one entity has the same surrogate in every document and layout,
-and no table of entities has to be joined to the texts.
+and no table of all entities has to be joined to the texts.
 
 Characters move within their own class (digits; vowels and consonants of Latin and
 Cyrillic), so layout, case and script stay. Titles and the last letter of a given
@@ -12,7 +12,8 @@ name stay too, and with them the gender. Addresses stay valid, card numbers keep
 their check sum.
 
 Before texts are rewritten, the surrogates of the whole corpus are compared with
-its real entities; if one would name somebody else, the key is varied.
+its real entities. The few that would name somebody else, or leave a name as it is,
+are permuted again until none does; only these are joined to their texts.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.shared import table
+from tableprep.llm.shared import table, written
 
 TITLES = {
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа"],
@@ -44,7 +45,8 @@ HINT = rf"[0-9@]|password=|(?:{'|'.join(sum(TITLES.values(), []))})\.? \p{{Lu}}"
 HEX = ["0123456789", "abcdef"]
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáéèêëíîïóôöúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 ROUNDS = 4
-TRIES = 4
+#: Turns after which short entities grow, as all others of their length may be taken.
+TRIES = 3
 
 
 def quoted(text: str) -> str:
@@ -125,26 +127,50 @@ def surrogate(key: str) -> str:
 ENTITIES = f"if(text rlike {quoted(HINT)}, regexp_extract_all(text, {quoted(ANY)}, 0), array())"
 
 
-def clashes(docs: DataFrame, key: str) -> int:
-    """How many entities of ``docs`` would get a surrogate that is another entity's real value or surrogate."""
-    real = docs.select(F.explode(F.expr(ENTITIES)).alias("m")).distinct()
-    named = real.withColumn("s", F.expr(surrogate(key)))
-    taken = named.selectExpr("m as value", "0 as made").unionByName(named.selectExpr("s as value", "1 as made"))
-    return taken.groupBy("value").agg(F.count("*").alias("n"), F.sum("made").alias("made")).where("n > 1 and made > 0").count()
+def named(docs: DataFrame, key: str) -> DataFrame:
+    """The distinct entities of ``docs``, m, and their surrogates, s."""
+    return docs.select(F.explode(F.expr(ENTITIES)).alias("m")).distinct().withColumn("s", F.expr(surrogate(key)))
 
 
-def settled_key(docs: DataFrame, key: str) -> str:
-    """The first variation of ``key`` without clashes, or the one with the fewest of some.
+def clashing(tried: DataFrame, taken: DataFrame) -> DataFrame:
+    """The entities m of ``tried`` (m, s) whose surrogate is in ``taken`` (s), is another's too, or leaves them or their surname as they are."""
+    first = tried.groupBy("s").agg(F.min("m").alias("first"))
+    same = r"m = s or (m rlike '^\\p{Lu}\\S* \\p{Lu}' and element_at(split(m, ' '), -1) = element_at(split(s, ' '), -1))"
+    found = tried.join(first, "s").join(taken.distinct().withColumn("hit", F.lit(True)), "s", "left")
+    return found.where(f"hit or m != first or {same}").select("m")
 
-    Where a short kind such as telephone numbers fills much of its space, some
-    surrogates must equal real values; they still stand for one entity each.
-    """
-    counts = {}
-    for turn in range(TRIES):
-        counts[f"{key}#{turn}"] = clashes(docs, f"{key}#{turn}")
-        if not counts[f"{key}#{turn}"]:
-            break
-    return min(counts, key=counts.get)
+
+def clashes(docs: DataFrame, key: str) -> int:
+    """How many entities of ``docs`` need another surrogate than the one under ``key``."""
+    found = named(docs, key)
+    return clashing(found, found.selectExpr("m as s")).count()
+
+
+def varied(turn: int) -> str:
+    """SQL for the entity ``m`` with letters that the permutation can move, and longer in late turns."""
+    title = r"regexp_extract(m, '^\\S+ ', 0)"
+    fixed = f"(?!(?iu:[{''.join(CLASSES)}]))"
+    rest = f"substr(m, length({title}) + 1)"
+    rest = rf"if({rest} rlike '[\\p{{L}}\\p{{N}}]', {rest}, repeat('b', length({rest})))"
+    rest = rf"regexp_replace(regexp_replace({rest}, '{fixed}\\p{{Lu}}', 'B'), '{fixed}[\\p{{L}}\\p{{N}}]', 'b')"
+    more = quoted("ba" * max(0, turn - TRIES))
+    numbers = quoted(f"^(?:{PATTERNS['ip']}|{PATTERNS['card']}|{PATTERNS['phone']})$")
+    return f"case when m rlike {numbers} then m when m like '%@%' then concat({more}, m) else concat({title}, {rest}, {more}) end"
+
+
+def mended(docs: DataFrame, key: str) -> DataFrame:
+    """Other surrogates, s, for the entities m that need one: no real value, and nobody else's."""
+    found = written(named(docs, f"{key}#0"), "surrogates")
+    real = found.selectExpr("m as s")
+    left, taken = written(clashing(found, real), "clashes"), real.unionByName(found.select("s"))
+    done, turn = found.limit(0), 0
+    while not left.isEmpty():
+        turn += 1
+        tried = written(left.withColumn("s", F.expr(let("m", varied(turn), surrogate(f"{key}#{turn}")))), "surrogates")
+        left = written(clashing(tried, taken), "clashes")
+        good = tried.join(left, "m", "left_anti")
+        done, taken = done.unionByName(good), taken.unionByName(good.select("s"))
+    return written(done, "surrogates")
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
@@ -154,10 +180,15 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     passwords and access keys, and names after a title. Other text, null and
     empty texts, and all other columns stay as they are.
     """
-    key = settled_key(docs, key)
-    replaced = f"transform({ENTITIES}, m -> {surrogate(key)})"
+    made, columns = surrogate(f"{key}#0"), docs.columns
+    if clashes(docs, f"{key}#0"):
+        held = docs.select("text").distinct().select(F.md5("text").alias("__id"), F.explode(F.expr(ENTITIES)).alias("m")).distinct()
+        others = held.join(mended(docs, key), "m").groupBy("__id").agg(F.map_from_entries(F.collect_list(F.struct("m", "s"))).alias("__others"))
+        docs = docs.join(others, F.md5("text") == F.col("__id"), "left")
+        made = f"coalesce(__others[m], {made})"
+    replaced = f"transform({ENTITIES}, m -> {made})"
     joined = let("r", replaced, f"if(size(r) = 0, text, array_join(transform(split(text, {quoted(ANY)}, -1), (t, i) -> concat(t, coalesce(get(r, i), ''))), ''))")
-    return docs.withColumn("text", F.expr(f"if(text rlike {quoted(HINT)}, {joined}, text)"))
+    return docs.withColumn("text", F.expr(f"if(text rlike {quoted(HINT)}, {joined}, text)")).select(*[F.col(f"`{c}`") for c in columns])
 
 
 def private_data_replaced(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
