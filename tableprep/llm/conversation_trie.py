@@ -85,8 +85,8 @@ class Node:
 class Sweep:
     """One pass over a sorted range of conversations; ``rows`` fills with rows of FOUND."""
 
-    def __init__(self, skeleton: Skeleton):
-        self.child = skeleton.child
+    def __init__(self, skeleton: Skeleton, piece: int):
+        self.child, self.piece = skeleton.child, piece
         self.open = [Node(None, 0, 0)]
         self.last: tuple[bytes | None, int | None] = (None, None)
         self.below: list[Node] = []
@@ -113,7 +113,7 @@ class Sweep:
             node.ends.update(b"%s%d" % (b"," if node.convs > 1 else b"", conv))
         else:
             node.ends.append(conv)
-            if len(node.ends) == PIECE:
+            if len(node.ends) == self.piece:
                 self.part(node)
 
     def close(self, keep: int) -> None:
@@ -146,7 +146,7 @@ class Sweep:
         node.least, node.convs, node.children, node.leaves, node.saved, node.ends = None, 0, 0, 0, 0, []
 
 
-def _swept(held) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _swept(held, piece: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = [column.split()[0] for column in FOUND.split(", ")]
     types = [pa.string() if name == "ends" else pa.int64() for name in names]
 
@@ -154,7 +154,7 @@ def _swept(held) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch
         return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sweep = Sweep(held.value)
+        sweep = Sweep(held.value, piece)
         for batch in batches:
             for path, conv in zip(batch.column("path"), batch.column("conv_id").to_pylist()):
                 sweep.take(path.as_py(), conv)
@@ -183,7 +183,7 @@ def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [digest.hexdigest()]})
 
 
-def prefix_trie(conversations: DataFrame) -> DataFrame:
+def prefix_trie(conversations: DataFrame, piece: int = PIECE) -> DataFrame:
     """The trie of ``conversations`` (conv_id, messages: an array of role and text).
 
     A node stands for the conversations that open with the same turns; the root,
@@ -197,7 +197,8 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     Null roles and texts count as empty, null messages as no turns. Rows without
     a conv_id take no part, repeated rows count once, and further columns are
     ignored. No conversations: no rows. A task holds the digests of one
-    conversation at a time, 24 bytes a turn, and the open branch below the skeleton.
+    conversation at a time, 24 bytes a turn, the open branch below the skeleton, and
+    ``piece`` ids of a node that ends many.
     """
     spark = conversations.sparkSession
     paths = conversations.where("conv_id is not null").selectExpr("cast(conv_id as bigint) as conv_id", f"coalesce({PATH}, X'') as path")
@@ -209,7 +210,7 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     ranges = paths.repartitionByRange(count, "path", "conv_id").sortWithinPartitions("path", "conv_id").checkpoint()
     borders = ranges.groupBy(F.spark_partition_id()).agg(F.min("path").alias("path")).collect()
     skeleton = Skeleton(bytes(row.path) for row in borders)
-    found = written(ranges.mapInArrow(_swept(spark.sparkContext.broadcast(skeleton)), FOUND), "conversation-nodes")
+    found = written(ranges.mapInArrow(_swept(spark.sparkContext.broadcast(skeleton), piece), FOUND), "conversation-nodes")
 
     parts = found.where("node is not null")
     names = ("n_convs", "n_children", "n_leaves", "saved_tokens")

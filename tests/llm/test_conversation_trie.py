@@ -5,7 +5,6 @@ import random
 
 import pytest
 
-from tableprep.llm import conversation_trie
 from tableprep.llm.conversation_trie import prefix_trie
 
 SCHEMA = "conv_id long, messages array<struct<role string, text string>>, path int"
@@ -39,12 +38,10 @@ def made_up_conversations(count):
 
 
 @pytest.mark.parametrize("piece", [20_000, 3])
-def test_nodes_match_plain_tuples(spark, monkeypatch, piece):
-    monkeypatch.setattr(conversation_trie, "PIECE", piece)
-    monkeypatch.setattr(conversation_trie, "BATCH", 10)
+def test_nodes_match_plain_tuples(spark, piece):
     chats = made_up_conversations(150)
     rows = [(*chat, 1) for chat in chats + chats[:20]] + [(None, [("user", "lost")], 2)]
-    got = prefix_trie(spark.createDataFrame(rows, SCHEMA).repartition(5))
+    got = prefix_trie(spark.createDataFrame(rows, SCHEMA).repartition(5), piece)
     assert sorted(map(tuple, got.collect())) == plain(chats)
 
 
