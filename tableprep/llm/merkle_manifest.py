@@ -4,7 +4,7 @@ The rows of each group are the leaves of a tree; the roots of the groups are the
 leaves of one more. Digests travel forward in time: a node waits in a queue until
 those of its children have arrived, and hands its own to its parent. Then the sweep
 runs backwards, and each node hands its children the siblings on the way to the root.
-Trees are cut into blocks of 8**5 leaves. Between blocks the queue is a written table
+Trees are cut into blocks of 8**4 leaves. Between blocks the queue is a written table
 that Spark sorts, so a task never holds more than one block.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tableprep.llm.shared import by_key, written
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-FAN, LEVELS = 8, 5
+FAN, LEVELS = 8, 4
 STEPS = "array<struct<before: string, after: string>>"
 STEP_TYPE = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
 

@@ -50,7 +50,7 @@ def made_up_rows(count):
     return rows + [(count, None, None, None, None, None, None), (count + 1, "", "", 0, "", None, None), (None, "s", "en", 1, "-", None, None), (3, "s", "en", 1, "t" * 300_000, None, None)] + rows[:3]
 
 
-@pytest.mark.parametrize("levels", [5, 1, 2])
+@pytest.mark.parametrize("levels", [4, 1, 2])
 def test_proofs_match_plain_trees(spark, levels):
     rows = made_up_rows(300)
     got = manifest(spark.createDataFrame(rows, SCHEMA).repartition(4), keep=["tree"], levels=levels).collect()
