@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -57,6 +57,8 @@ def column_stats(
     val = F.coalesce(F.col("num"), F.col("lng").cast("double"))
     numeric = [c for c in cols if is_numeric(types[c])]
     is_num = sq.name_in("variable", numeric)
+    # An empty table has no values to count, yet each of its columns has a row.
+    listed = spark.createDataFrame([(c,) for c in cols], "variable string")
     base = counts.groupBy("variable").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(~obs, F.col("n"))), F.lit(0)).cast("bigint").alias("missing_n"),
@@ -64,6 +66,7 @@ def column_stats(
         F.coalesce(F.bool_and(F.when(obs, val.isin(0.0, 1.0))), F.lit(True)).alias("in_01"),
         F.coalesce(F.bool_and(F.when(obs, val.isin(1.0, 2.0))), F.lit(True)).alias("in_12"),
     )
+    base = F.broadcast(listed).join(base, "variable", "left").fillna(0).fillna(True)
     if not want_centre:
         return base.select(
             "variable", "rows", "missing_n", "n_unique",
@@ -90,3 +93,44 @@ def column_stats(
 
 def with_pct(stats: DataFrame) -> DataFrame:
     return stats.withColumn("missing_pct", pct_half_even(F.col("missing_n"), F.col("rows")))
+
+
+def revised_profile(
+    df: DataFrame, columns: Sequence[str], codes: MissingCodes, edits: DataFrame, no_recode: Iterable[str] = (),
+) -> DataFrame:
+    """Profiles of numeric columns before and after ``edits`` (variable, value_before, value_after).
+
+    The values of ``df`` are counted once. An edit takes one row from the count of
+    its old value and adds one to that of the new value, so the edited table is
+    never built. Returns per column corrected (edits), changed (edits to another
+    value; all kinds of missing are one), and before and after: missing_n,
+    missing_pct, n_unique and mean (null without values).
+    """
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "variable string")
+    kept = sq.name_in("variable", list(no_recode))
+
+    def recoded(value: str) -> Column:
+        number = F.nanvl(F.col(value), F.lit(None).cast("double"))
+        return F.when(kept | ~F.coalesce(number.isin(*codes.general), F.lit(False)), number)
+
+    counts = prof.value_counts(spread(df), columns, codes, no_recode).select(
+        "variable", F.coalesce("num", F.col("lng").cast("double")).alias("value"), F.col("n").alias("before"), F.col("n").alias("after"),
+    )
+    edited = edits.where(sq.name_in("variable", list(columns))).select("variable", recoded("value_before").alias("old"), recoded("value_after").alias("new"))
+    edited = edited.groupBy("variable", "old", "new").agg(F.count("*").alias("n"))
+    shifts = edited.selectExpr("variable", "inline(array(struct(old as value, -n as after), struct(new as value, n as after)))")
+    merged = counts.unionByName(shifts.withColumn("before", F.lit(0))).groupBy("variable", "value").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+
+    def figures(n: str) -> list[Column]:
+        present = F.when(F.col("value").isNotNull(), F.col(n))
+        return [
+            F.sum(F.when(F.col("value").isNull(), F.col(n))).alias(f"missing_n_{n}"),
+            F.count_if(present > 0).alias(f"n_unique_{n}"), F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(present)).alias(f"mean_{n}"),
+        ]
+
+    profile = merged.groupBy("variable").agg(F.sum("before").alias("rows"), *figures("before"), *figures("after"))
+    totals = edited.groupBy("variable").agg(F.sum("n").alias("corrected"), F.coalesce(F.sum(F.when(~F.col("old").eqNullSafe(F.col("new")), F.col("n"))), F.lit(0)).alias("changed"))
+    out = listed.join(profile, "variable", "left").join(totals, "variable", "left").fillna(
+        0, ["rows", "corrected", "changed", *(f"{c}_{n}" for c in ("missing_n", "n_unique") for n in ("before", "after"))],
+    )
+    return out.withColumns({f"missing_pct_{n}": pct_half_even(F.col(f"missing_n_{n}"), F.col("rows")) for n in ("before", "after")})

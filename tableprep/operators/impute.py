@@ -152,8 +152,9 @@ def plan_fills(
     df: DataFrame,
     columns: Sequence[str],
     codes: MissingCodes,
+    fill_all: bool = False,
 ) -> list[ColumnFill]:
-    """Choose a method and fill value for each column that has gaps.
+    """Choose a method and fill value for each column that has gaps, or with ``fill_all`` for every column.
 
     ``mode_binary`` when the observed values are a non-empty subset of {0, 1};
     else ``median_numeric`` for a numeric column; else ``mode_categorical``.
@@ -166,7 +167,7 @@ def plan_fills(
     fills = []
     for c in columns:
         s = stats.get(c)
-        if s is None or s["missing_n"] == 0:
+        if s is None or (s["missing_n"] == 0 and not fill_all):
             continue
         seen = s["n_unique"] > 0
         if seen and s["in_01"] and is_numeric(types[c]):

@@ -144,22 +144,28 @@ def column_decisions(
     """
     t = tags.select("variable", "group", "priority", "position")
     p = profile.join(F.broadcast(t), "variable", "left")
-    pct, nu = F.col("missing_pct"), F.col("n_unique")
-    high = F.col("priority").isin(*high_priorities)
+    rules = decision(F.col("missing_pct"), F.col("n_unique"), outcome, keep_pct, impute_pct, high_priorities)
+    return p.withColumn("_d", rules).select(
+        "variable", "group", "missing_n", "missing_pct", "n_unique", "_d.decision", "_d.reason", "priority", "position",
+    )
+
+
+def decision(
+    missing_pct: Column, n_unique: Column, outcome: str, keep_pct: float, impute_pct: float,
+    high_priorities: Sequence[str] = HIGH_PRIORITIES,
+) -> Column:
+    """A struct of decision and reason, for a row with variable and priority."""
     def rule(d: str, r: str) -> Column:
-        return F.struct(F.lit(d).alias("d"), F.lit(r).alias("r"))
+        return F.struct(F.lit(d).alias("decision"), F.lit(r).alias("reason"))
 
-    decision = (
+    high = F.col("priority").isin(*high_priorities)
+    return (
         F.when(F.col("variable") == outcome, rule("keep", "outcome"))
-        .when(nu <= 1, rule("drop", "no variation"))
-        .when(pct <= keep_pct, rule("keep", f"missing <= {_fmt_limit(keep_pct)}%"))
-        .when(high & (pct <= impute_pct), rule("keep_with_imputation", "high-priority with moderate missingness"))
+        .when(n_unique <= 1, rule("drop", "no variation"))
+        .when(missing_pct <= keep_pct, rule("keep", f"missing <= {_fmt_limit(keep_pct)}%"))
+        .when(high & (missing_pct <= impute_pct), rule("keep_with_imputation", "high-priority with moderate missingness"))
         .otherwise(rule("drop", "high missingness and lower priority"))
     )
-    return p.withColumn("_d", decision).select(
-        "variable", "group", "missing_n", "missing_pct", "n_unique",
-        F.col("_d.d").alias("decision"), F.col("_d.r").alias("reason"), "priority", "position",
-    )
 
 
 def _fmt_limit(x: float) -> str:

@@ -63,19 +63,25 @@ def complete_rows(table: DataFrame, core: list[str], cfg: BuildConfig) -> DataFr
     )
 
 
-def build_clean(qb: QualityBuild) -> CleanBuild:
+def kept_rows(qb: QualityBuild) -> tuple[list[str], DataFrame]:
+    """The retained core columns, and the retained columns of the rows that pass both filters."""
+    cfg = qb.config
+    keys = [cfg.key] if cfg.key in qb.work.columns else []
+    core = [c for c in cfg.core_columns if c in qb.retained]
+    return core, complete_rows(qb.work.select(*keys, *qb.retained), core, cfg)
+
+
+def build_clean(qb: QualityBuild, fill_all: bool = False) -> CleanBuild:
     """Apply the two row filters, impute and add the derived columns.
 
     Fill values are unweighted and computed on the rows that pass both filters.
+    With ``fill_all``, columns without gaps get one too, for rows still to come.
     """
     cfg = qb.config
-    keys = [cfg.key] if cfg.key in qb.work.columns else []
     retained = qb.retained
-    core = [c for c in cfg.core_columns if c in retained]
-    table = qb.work.select(*keys, *retained)
-    filtered = complete_rows(table, core, cfg)
+    core, filtered = kept_rows(qb)
     to_fill = [c for c in retained if c not in (cfg.outcome, SHARE_COLUMN)]
-    fills = impute.plan_fills(filtered, to_fill, qb.codes)
+    fills = impute.plan_fills(filtered, to_fill, qb.codes, fill_all)
     filled = impute.apply_fills(filtered, fills)
     items = [c for c in cfg.hardship_items if c in retained]
     rules = derive.item_domains(filled, items)
