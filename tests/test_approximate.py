@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,8 @@ from tableprep.config import BuildConfig
 from tableprep.operators import models
 from tableprep.operators.metrics import roc_auc
 from tableprep.plans import clean, quality
+from tableprep.plans import models as pm
+from tableprep.plans.clean import clean_from_tables
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
@@ -47,32 +51,71 @@ def test_approx_median_is_within_one_percent_of_the_middle_rank(spark, request,
         assert below - 0.01 * n <= middle <= upto + 0.01 * n
 
 
-def test_tree_models_learn_a_planted_signal(spark):
-    """Made-up rows: the label follows x1 + x2 > 0 with a little noise."""
-    rng = np.random.default_rng(9)
-    x = rng.normal(size=(600, 3))
-    y = ((x[:, 0] + x[:, 1] + rng.normal(0, 0.3, 600)) > 0).astype(int)
-    rows = [(i, *map(float, x[i]), int(y[i]), i % 4 == 0) for i in range(600)]
-    df = spark.createDataFrame(rows, "id long, a double, b double, c double, y int, is_test boolean")
-    cfg = BuildConfig(forest_trees=30, boost_rounds=30)
-    for model in (models.FOREST, models.BOOSTED):
-        scored = models.fit_and_score(df, "id", ["a", "b", "c"], "y", model, cfg, 450)
-        assert scored.count() == 150
-        assert roc_auc(scored, "label", "probability").first()["auc_roc"] > 0.9
+def plain_boosting(x, y, tests, rounds, depth, rate):
+    """Probabilities by gradient boosting with exact splits on all rows."""
+    def grow(rows, held, level):
+        """Add the leaf values for ``rows`` of x and ``held`` of tests."""
+        best = None
+        for j in range(x.shape[1]) if level < depth and len(rows) > 1 else ():
+            order = rows[np.argsort(x[rows, j], kind="stable")]
+            left, n = np.cumsum(slope[order])[:-1], np.arange(1, len(order))
+            gain = left**2 / n + (slope[rows].sum() - left) ** 2 / n[::-1]
+            gain[x[order[1:], j] == x[order[:-1], j]] = -1
+            at = int(np.argmax(gain))
+            if best is None or gain[at] > best[0]:
+                best = gain[at], j, (x[order[at], j] + x[order[at + 1], j]) / 2
+        if best is None or best[0] < 0:
+            value = slope[rows].sum() / max((p * (1 - p))[rows].sum(), 1e-9)
+            score[rows] += rate * value
+            out[held] += rate * value
+            return
+        _, j, cut = best
+        grow(rows[x[rows, j] <= cut], held[tests[held, j] <= cut], level + 1)
+        grow(rows[x[rows, j] > cut], held[tests[held, j] > cut], level + 1)
 
+    score, out = np.zeros(len(x)), np.zeros(len(tests))
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-score))
+        slope = y - p
+        grow(np.arange(len(x)), np.arange(len(tests)), 0)
+    return 1 / (1 + np.exp(-out))
 
-def test_groves_make_one_forest(spark):
-    """Made-up rows; the groves hold 4, 4 and 2 trees and count by them."""
-    rng = np.random.default_rng(3)
-    rows = [(i, float(a), float(b), int(a > b), i % 4 == 0) for i, (a, b) in enumerate(rng.normal(size=(200, 2)))]
-    df = spark.createDataFrame(rows, "id long, a double, b double, y int, is_test boolean")
-    parts = models.estimators(models.FOREST, BuildConfig(forest_trees=10, grove_trees=4), 150)
-    fitted = [models.fit(df, ["a", "b"], "y", part, 150) for part in parts]
-    assert [model.getNumTrees for model in fitted] == [4, 4, 2]
 
-    def scores(groves):
-        return {r["id"]: r["probability"] for r in models.score(df, "id", ["a", "b"], "y", groves).collect()}
+def test_tree_models_rank_like_plain_boosting(spark):
+    """Made-up rows whose label depends on two answers and their product."""
+    rng = np.random.default_rng(9)
+    x = rng.integers(1, 7, size=(1200, 4)).astype(float)
+    chance = 1 / (1 + np.exp(-(x[:, 0] - 3.5 + (x[:, 1] - 3.5) * (x[:, 2] - 3.5) / 2)))
+    y = (rng.random(1200) < chance).astype(int)
+    rows = [(i, *map(float, x[i]), int(y[i]), i % 4 == 0) for i in range(1200)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double, y int, is_test boolean").repartition(2)
+    held = np.arange(1200) % 4 == 0
+    plain = plain_boosting(x[~held], y[~held], x[held], 60, 4, 0.05)
+    reference = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y[held], plain)], "label int, probability double")
+    want = roc_auc(reference, "label", "probability").first()["auc_roc"]
+    cfg = BuildConfig(forest_trees=100, grove_trees=100, boost_rounds=60)
+    for model, slack in ((models.BOOSTED, 0.03), (models.FOREST, 0.05)):
+        estimator, = models.estimators(model, cfg, 900)
+        fitted = models.fit(df, list("abcd"), "y", estimator, 900)
+        scored = models.score(df, "id", list("abcd"), "y", fitted)
+        assert scored.count() == 300
+        assert roc_auc(scored, "label", "probability").first()["auc_roc"] > want - slack
+
 
-    alone = [scores([model]) for model in fitted]
-    for row, probability in scores(fitted).items():
-        assert probability == pytest.approx(sum(n * s[row] for n, s in zip((4, 4, 2), alone)) / 10)
+def test_groves_make_one_forest(spark, odd):
+    """The groves hold 4, 4 and 2 trees and count by them; copies of a response keep their rows."""
+    cfg = BuildConfig(forest_trees=10, grove_trees=4)
+    inputs = pm.model_inputs(clean_from_tables(spark, odd, cfg))
+    target, features = cfg.targets[0], inputs.sets["baseline"]
+    got = pm.scores(inputs, models.FOREST).where(f"target = '{target}' and feature_set = 'baseline'")
+    split = pm.splits(inputs)[target]
+    count = split.where("not is_test").count()
+    fitted = [models.fit(split, features, target, part, count) for part in models.estimators(models.FOREST, cfg, count)]
+    assert [models.trees(model) for model in fitted] == [4, 4, 2]
+    total = Counter()
+    for model in fitted:
+        for row in {(r.response_id, r.probability) for r in models.score(split, "response_id", features, target, model).collect()}:
+            total[row[0]] += models.trees(model) * row[1] / 10
+    rows = got.collect()
+    assert Counter(r.response_id for r in rows) == Counter(r.response_id for r in split.where("is_test").collect())
+    assert {r.response_id: r.probability for r in rows} == pytest.approx(dict(total))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.functions.missing import MissingCodes
-from tableprep.operators import clustering, colstats, derive, metrics, stats
+from tableprep.operators import clustering, colstats, derive, kmeans, metrics, stats
 from tableprep.operators import profile as prof
 from tableprep.operators.impute import apply_fills, plan_fills
 from tableprep.operators.rows import row_filter_log
@@ -196,14 +196,23 @@ def test_quotas_use_largest_remainder():
     assert sum(quotas({0: 7, 1: 3}, 0.25).values()) == 3
 
 
-def test_kmeans_restarts_recover_separated_groups(spark):
+@pytest.mark.parametrize("start_rows", [20_000, 30])
+def test_kmeans_restarts_recover_separated_groups(spark, start_rows):
     rng = np.random.default_rng(11)
     centres = np.array([[0, 0], [8, 0], [0, 8]])
     pts = np.concatenate([rng.normal(c, 0.5, (40, 2)) for c in centres])
     truth = np.repeat([0, 1, 2], 40)
-    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "id long, x double, y double")
-    points = clustering.assemble(df, ["x", "y"]).persist()
-    model, cost = clustering.kmeans_restarts(points, 3, restarts=3, seed=42, max_iter=50)
-    got = {r["id"]: r["cluster"] for r in clustering.assign(model, points).select("id", "cluster").collect()}
-    pairs = {(int(truth[i]), got[i]) for i in range(len(truth))}
-    assert len(pairs) == 3
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "id long, x double, y double").repartition(3)
+    best = kmeans.best_per_k(kmeans.fit_many(df, "id", ["x", "y"], [2, 3], 5, start_rows=start_rows))[3]
+    labelled = kmeans.assign(df, ["x", "y"], best.centres).persist()
+    got = {r["id"]: r["cluster"] for r in labelled.collect()}
+    assert len({(int(truth[i]), got[i]) for i in range(len(truth))}) == 3
+    assert best.wss == pytest.approx(sum(((pts[truth == j] - pts[truth == j].mean(0)) ** 2).sum() for j in range(3)))
+    assert best.calinski_harabasz == pytest.approx(clustering.calinski_harabasz(labelled, ["x", "y"], "cluster").first()["score"])
+
+
+def test_kmeans_with_fewer_points_than_clusters(spark):
+    df = spark.createDataFrame([(i, 1.0, 2.0) for i in range(5)] + [(9, 3.0, 2.0)], "id long, x double, y double")
+    runs = kmeans.fit_many(df, "id", ["x", "y"], [3], 4)
+    assert [run.wss for run in runs] == pytest.approx([0.0] * 4)
+    assert kmeans.fit_many(df.limit(0), "id", ["x", "y"], [3], 4) == []

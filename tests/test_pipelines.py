@@ -93,7 +93,8 @@ def test_logistic_fit_matches_a_newton_solution(spark):
         grad = xt.T @ (p - yt) + reg @ w
         hess = xt.T @ (xt * (p * (1 - p))[:, None]) + reg
         w -= np.linalg.solve(hess, grad)
-    scored = models.fit_and_score(df, "id", ["a", "b"], "y", models.LOGISTIC, BuildConfig(), int(train.sum()))
+    estimator, = models.estimators(models.LOGISTIC, BuildConfig(), int(train.sum()))
+    scored = models.score(df, "id", ["a", "b"], "y", models.fit(df, ["a", "b"], "y", estimator, int(train.sum())))
     got = {r["id"]: r["probability"] for r in scored.collect()}
     test_idx = np.nonzero(~train)[0]
     want = 1 / (1 + np.exp(-(np.hstack([np.ones((len(test_idx), 1)), x[test_idx]]) @ w)))
