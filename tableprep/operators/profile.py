@@ -202,40 +202,25 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_profile(
-    df: DataFrame,
-    columns: Sequence[str],
-    codes: MissingCodes,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
+def approx_column_profile(df: DataFrame, columns: Sequence[str], codes: MissingCodes, precision: int = 14) -> DataFrame:
     """Exact missing counts and approximate distinct counts per column.
 
-    One pass builds a HyperLogLog sketch of a 64-bit hash of each observed
-    value next to exact missing counts; partial aggregation keeps one sketch
-    per column and task, so no values are shuffled. Columns whose estimate is
-    small are then counted exactly: their few values collapse in partial
-    aggregation, so the second pass is cheap and small cardinalities come out
-    exact.
+    One pass over the rows keeps a HyperLogLog sketch and a count for each column,
+    so no cell becomes a row and no value is shuffled. The standard error is 0.8% at
+    a ``precision`` of 14; a few hundred values are counted exactly.
     """
-    narrow = spread(sq.select(df, [sq.ident(c) for c in columns]))
-    pairs = cell_pairs(narrow, columns, codes)
-    observed = "(lng IS NOT NULL OR num IS NOT NULL OR txt IS NOT NULL)"
-    sketch = sq.aggregate(pairs, [
-        "CAST(count(1) AS BIGINT) AS rows",
-        f"CAST(count_if(NOT {observed}) AS BIGINT) AS missing_n",
-        f"CAST(approx_count_distinct(CASE WHEN {observed} THEN xxhash64(lng, num + 0.0D, txt) END, {rsd}) AS BIGINT)"
-        " AS estimate",
-    ], ["variable"]).persist()
-    small = [r[0] for r in sketch.filter(F.col("estimate") < exact_below).select("variable").collect()]
-    if small:
-        values = value_counts(narrow, small, codes).filter(observed)
-        exact = sq.aggregate(values, ["CAST(count(1) AS BIGINT) AS exact"], ["variable"])
-        out = sketch.join(exact, "variable", "left")
-    else:
-        out = sketch.withColumn("exact", F.lit(None).cast("bigint"))
-    return sq.select(out, [
-        "variable", "missing_n", f"{PCT_SQL.format(part='missing_n', whole='rows')} AS missing_pct",
-        f"CAST(CASE WHEN variable IN ({', '.join(sq.text(v) for v in small) or 'NULL'}) "
-        "THEN coalesce(exact, 0) ELSE estimate END AS BIGINT) AS n_unique_approx",
+    if not columns:
+        return df.sparkSession.createDataFrame([], "variable string, missing_n bigint, missing_pct double, n_unique_approx bigint")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    aggs = ["count(1) AS _rows"]
+    for i, name in enumerate(columns):
+        lng, num, txt = sq.value_slots(name, types[name], codes.general)
+        # Only one of the slots can hold a value; -0.0 and 0.0 are one.
+        value = f"CASE WHEN NOT {sq.missing(name, types[name], codes.general)} THEN xxhash64({lng}, {num} + 0.0D, {txt}) END"
+        aggs += [f"count({value}) AS _n{i}", f"hll_sketch_estimate(hll_sketch_agg({value}, {precision})) AS _d{i}"]
+    wide = sq.aggregate(spread(sq.select(df, [sq.ident(c) for c in columns])), aggs)
+    rows = ", ".join(f"{sq.text(c)}, _rows - _n{i}, _d{i}" for i, c in enumerate(columns))
+    stacked = sq.select(wide, ["_rows", f"stack({len(columns)}, {rows}) AS (variable, missing_n, n)"])
+    return sq.select(stacked, [
+        "variable", "missing_n", f"{PCT_SQL.format(part='missing_n', whole='_rows')} AS missing_pct", "coalesce(n, 0L) AS n_unique_approx",
     ])

@@ -143,7 +143,7 @@ def test_roc_auc_matches_pair_count(spark):
     df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, p)], "y int, p double")
     pos, neg = p[y == 1], p[y == 0]
     brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
-    assert metrics.roc_auc(df, "y", "p", buckets=8).first()["auc_roc"] == pytest.approx(brute)
+    assert metrics.roc_auc(df, "y", "p").first()["auc_roc"] == pytest.approx(brute)
 
 
 def test_standardize_and_calinski_harabasz_examples(spark):
@@ -216,3 +216,14 @@ def test_kmeans_with_fewer_points_than_clusters(spark):
     runs = kmeans.fit_many(df, "id", ["x", "y"], [3], 4)
     assert [run.wss for run in runs] == pytest.approx([0.0] * 4)
     assert kmeans.fit_many(df.limit(0), "id", ["x", "y"], [3], 4) == []
+
+
+def test_auc_of_crowded_scores_spreads_over_ranges(spark):
+    """Made-up scores, nearly all within a billionth of each other."""
+    rng = np.random.default_rng(6)
+    score = np.concatenate([0.5 + rng.random(4000) * 1e-9, [0.0, 1.0], np.full(500, 0.5)])
+    y = (rng.random(len(score)) < 0.4).astype(int)
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, score)], "y int, s double")
+    low, high = score[y == 0][:, None], score[y == 1][None, :]
+    want = ((low < high).sum() + (low == high).sum() / 2) / (low.size * high.size)
+    assert metrics.roc_auc(df, "y", "s").first()["auc_roc"] == pytest.approx(want, abs=1e-12)

@@ -12,7 +12,7 @@ import oracle
 from tableprep.config import BuildConfig
 from tableprep.operators import kmeans, models
 from tableprep.operators.split import stratified_split
-from tableprep.plans import build, clean
+from tableprep.plans import build, clean, segments
 from tableprep.plans import models as pm
 
 SMALL_MODELS = BuildConfig(forest_trees=10, boost_rounds=10, kmeans_restarts=3, cluster_ks=(3, 4))
@@ -162,3 +162,25 @@ def test_build_stops_when_a_required_file_is_unusable(spark):
     with pytest.raises(FileNotFoundError, match="/x/c"):
         require_ready(manifest, expected)
     require_ready(manifest.filter("file_key != 'c'"), expected)
+
+
+def test_segments_are_described_by_their_answers(spark, odd):
+    got = segments.segment_profile_job(spark, odd, SMALL_MODELS).collect()
+    table = clean.clean_from_tables(spark, odd, SMALL_MODELS).table.toPandas()
+    for feature in {r["feature"] for r in got}:
+        rows = [r for r in got if r["feature"] == feature]
+        answers = table[feature].astype(float)
+        assert sum(r["n"] for r in rows) == len(answers)
+        assert sum(r["n"] * r["mean"] for r in rows) == pytest.approx(answers.sum())
+        assert all(r["mean_z"] == pytest.approx((r["mean"] - answers.mean()) / answers.std(ddof=0) if answers.std(ddof=0) else 0.0, abs=1e-9) for r in rows)
+
+
+def test_calibration_bins_hold_every_scored_row(spark, odd):
+    quick = BuildConfig(models=("logistic_regression",))
+    table = clean.clean_from_tables(spark, odd, quick).table
+    held = math.ceil(0.25 * table.count())
+    got = pm.model_calibration_job(spark, odd, quick).collect()
+    for fit in {(r["target"], r["feature_set"]) for r in got}:
+        rows = [r for r in got if (r["target"], r["feature_set"]) == fit]
+        assert sum(r["n"] for r in rows) == held
+        assert all(r["bin"] / 10 <= r["mean_score"] <= (r["bin"] + 1) / 10 and 0 <= r["observed_rate"] <= 1 for r in rows)
