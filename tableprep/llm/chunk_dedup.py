@@ -94,8 +94,8 @@ def _chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         row, begin, end, digest = runs(*chunks(part.column("text")))
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id").take(pa.array(row)), part.column("copy").take(pa.array(row)), pa.array(begin, pa.int32()), pa.array(end, pa.int32()), pa.array(digest)],
-            ["doc_id", "copy", "begin", "end", "digest"],
+            [part.column("doc_id").take(pa.array(row)), part.column("copy").take(pa.array(row)), pa.array(begin, pa.int32()), pa.array(end - begin, pa.int32()), pa.array(digest)],
+            ["doc_id", "copy", "begin", "size", "digest"],
         )
 
 
@@ -132,7 +132,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """The passages of each document that other documents hold too.
 
     Returns one row for each text (doc_id, text) with such a passage: doc_id,
-    copy (a hash that tells texts of one doc_id apart), passages (an array of
+    copy (a hash that tells texts of one doc_id apart; 0 if no doc_id repeats), passages (an array of
     begin and end in UTF-8 bytes, and first_doc_id, the smallest doc_id that holds
     this part) and n_repeated (bytes in them). What is repeated has at least 64
     bytes in one piece; where its first holder changes, a new passage begins.
@@ -140,10 +140,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Repeats within one doc_id do not count, and rows without a doc_id or text take
     no part.
     """
-    texts = docs.where("doc_id is not null and text is not null").selectExpr("cast(doc_id as bigint) as doc_id", "hash(text) as copy", "text")
-    found = texts.mapInArrow(_chunked, "doc_id long, copy int, begin int, end int, digest long")
+    texts = docs.where("doc_id is not null and text is not null").selectExpr("cast(doc_id as bigint) as doc_id", "text")
+    # There are far more runs than texts, so a hash that nothing needs would cost a tenth of the shuffle.
+    repeated = texts.groupBy("doc_id").count().where("count > 1")
+    texts = texts.selectExpr("doc_id", f"{'0' if repeated.isEmpty() else 'hash(text)'} as copy", "text")
+    found = texts.mapInArrow(_chunked, "doc_id long, copy int, begin int, size int, digest long")
     shared = found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("digest", "first")
-    matched = found.join(shared, "digest").groupBy("doc_id", "copy").agg(F.sort_array(F.collect_set(F.struct("begin", "end", "first"))).alias("runs"))
+    matched = found.join(shared, "digest").groupBy("doc_id", "copy").agg(F.sort_array(F.collect_set(F.struct("begin", F.expr("begin + size as end"), "first"))).alias("runs"))
     passages = matched.mapInArrow(_merged, "doc_id long, copy int, passages array<struct<begin:int,end:int,first_doc_id:bigint>>")
     return passages.selectExpr("*", "aggregate(passages, 0L, (n, r) -> n + r.end - r.begin) as n_repeated")
 
@@ -154,7 +157,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     between = "substr(encode(text, 'UTF-8'), 1 + if(i = 0, 0, __cut[i - 1].end), r.begin - if(i = 0, 0, __cut[i - 1].end))"
     before = f"decode(unhex(array_join(transform(__cut, (r, i) -> hex({between})), '')), 'UTF-8')"
     after = "decode(substr(encode(text, 'UTF-8'), 1 + element_at(__cut, -1).end), 'UTF-8')"
-    joined = docs.join(found, F.expr("doc_id = __doc and hash(text) = __copy"), "left")
+    joined = docs.join(found, F.expr("doc_id = __doc and __copy in (0, hash(text))"), "left")
     return joined.withColumn("text", F.expr(f"if(__cut is null, text, concat({before}, {after}))")).drop("__doc", "__copy", "__cut")
 
 
