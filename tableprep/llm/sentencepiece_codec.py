@@ -4,8 +4,9 @@ A text is a run of symbols, at first its characters. An agenda holds every
 adjacent pair whose joined form is a piece, best score first and leftmost on
 ties; the head is merged until the agenda is empty. Pieces never continue over
 a space, so a text is encoded one space-led unit at a time, and each worker
-remembers the units it has seen. Whatever is new in an Arrow batch is encoded
-by the agenda and checked against the sentencepiece library.
+remembers the units it has seen. The new units of an Arrow batch work off their
+agendas side by side as arrays, and the outcome is checked against the sentencepiece
+library.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
@@ -28,10 +30,11 @@ from tableprep.llm.shared import slices, table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: New units that a worker remembers before it forgets those it did not need for a while.
-REMEMBERED = 250_000
-#: Characters up to which searching a list is quicker than keeping a heap.
+#: Characters of units that a worker remembers before it forgets those it did not need for a while.
+REMEMBERED = 2_500_000
+#: Characters up to which units are merged side by side, one pair of each at a time. Longer ones keep a heap each.
 SHORT = 32
+NEVER = np.iinfo(np.int32).max
 
 
 class Codec:
@@ -48,54 +51,90 @@ class Codec:
         self.rank = {name: -self.library.get_score(i) for i, name in names.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.decimal = [str(i) for i in range(size)]
+        self.pairs()
         #: For each unit its ids, the same as decimal numbers, and the text they stand for.
         self.seen: dict[str, tuple[tuple[int, ...], str, str]] = {}
         self.older: dict[str, tuple[tuple[int, ...], str, str]] = {}
-
-    def joined(self, unit: str) -> list[str]:
-        """The symbols of a short unit: its agenda is a plain list of the scores of adjacent pairs."""
-        rank, never = self.rank.get, float("inf")
-        symbols = list(unit)
-        agenda = [rank(pair, never) for pair in map(str.__add__, unit, unit[1:])]
-        while agenda:
-            best = min(agenda)
-            if best == never:
-                break
-            i = agenda.index(best)
-            symbols[i] += symbols.pop(i + 1)
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = rank(symbols[i] + symbols[i + 1], never)
-            if i:
-                agenda[i - 1] = rank(symbols[i - 1] + symbols[i], never)
-        return symbols
+        self.held = 0
+
+    def pairs(self) -> None:
+        """Tables of which symbols a character is, and of what two symbols join to and how soon."""
+        self.symbol = np.full(0x110000, -1, np.int64)
+        for name, i in self.ids.items():
+            if len(name) == 1:
+                self.symbol[ord(name)] = i
+        order = {score: place for place, score in enumerate(sorted(set(self.rank.values())))}
+        rows = sorted(
+            (self.ids[name[:k]] << 32 | self.ids[name[k:]], order[self.rank[name]], i)
+            for name, i in self.ids.items() for k in range(1, len(name)) if name[:k] in self.ids and name[k:] in self.ids
+        )
+        self.pair, self.soon, self.joint = np.array([*rows, (1 << 62, NEVER, 0)], np.int64).T
+
+    def agenda(self, left: np.ndarray, right: np.ndarray, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """When each pair of neighbours is due (NEVER if it is no piece), and what it joins to."""
+        wanted = left << 32 | right
+        at = np.searchsorted(self.pair, wanted)
+        return np.where(together & (self.pair[at] == wanted), self.soon[at], NEVER), self.joint[at]
+
+    def merge_all(self, units: list[str]) -> list[list[int]]:
+        """The ids of many units; each round merges the best pair of every unit."""
+        size = np.array([len(unit) for unit in units])
+        symbol = self.symbol[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
+        unit = np.repeat(np.arange(len(units)), size)
+        plain = (size <= SHORT) & (np.bincount(unit[symbol < 0], minlength=len(units)) == 0)
+        symbol, unit = symbol[plain[unit]], unit[plain[unit]]
+        rest: list[tuple[np.ndarray, np.ndarray]] = []
+        due, joint = self.agenda(symbol, np.append(symbol[1:], 0), np.append(unit[1:] == unit[:-1], False)[: len(unit)])
+        while len(unit):
+            first = np.flatnonzero(np.diff(unit, prepend=-1))
+            length = np.diff(np.append(first, len(unit)))
+            best = np.minimum.reduceat(due, first)
+            # Units whose agenda is empty are done.
+            going = np.repeat(best != NEVER, length)
+            rest.append((unit[~going], symbol[~going]))
+            best = np.repeat(best, length)[going]
+            unit, symbol, due, joint = unit[going], symbol[going], due[going], joint[going]
+            at = np.flatnonzero(due == best)
+            at = at[np.diff(unit[at], prepend=-1) != 0]
+            symbol[at] = joint[at]
+            kept = np.ones(len(unit), bool)
+            kept[at + 1] = False
+            unit, symbol, due, joint = unit[kept], symbol[kept], due[kept], joint[kept]
+            at -= np.arange(len(at))
+            new = np.concatenate([at, at[at > 0] - 1])
+            after = np.minimum(new + 1, len(unit) - 1)
+            due[new], joint[new] = self.agenda(symbol[new], symbol[after], (after > new) & (unit[after] == unit[new]))
+        unit, symbol = (np.concatenate(x) for x in zip(*rest)) if rest else (unit, symbol)
+        order = np.argsort(unit, kind="stable")
+        ends = np.cumsum(np.bincount(unit, minlength=len(units))).tolist()
+        ids = symbol[order].tolist()
+        return [ids[a:b] if fast else self.merge(text) for text, fast, a, b in zip(units, plain.tolist(), [0, *ends], ends)]
 
     def merge(self, unit: str) -> list[int]:
-        """The ids of one unit, by the agenda; a heap keeps that of a long unit."""
+        """The ids of one unit, whose agenda is a heap."""
         rank = self.rank
-        symbols = self.joined(unit) if len(unit) <= SHORT else list(unit)
-        if len(unit) > SHORT:
-            after = list(range(1, len(symbols) + 1))
-            before = list(range(-1, len(symbols) - 1))
-            agenda = [(rank[pair], i, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in rank]
-            heapq.heapify(agenda)
-            while agenda:
-                _, left, joined = heapq.heappop(agenda)
-                right = after[left]
-                # The pair is gone when either symbol was merged since.
-                if not symbols[left] or right == len(symbols) or symbols[left] + symbols[right] != joined:
-                    continue
-                symbols[left], symbols[right] = joined, ""
-                after[left] = after[right]
-                if after[left] < len(symbols):
-                    before[after[left]] = left
-                    pair = joined + symbols[after[left]]
-                    if pair in rank:
-                        heapq.heappush(agenda, (rank[pair], left, pair))
-                if before[left] >= 0:
-                    pair = symbols[before[left]] + joined
-                    if pair in rank:
-                        heapq.heappush(agenda, (rank[pair], before[left], pair))
+        symbols = list(unit)
+        after = list(range(1, len(symbols) + 1))
+        before = list(range(-1, len(symbols) - 1))
+        agenda = [(rank[pair], i, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in rank]
+        heapq.heapify(agenda)
+        while agenda:
+            _, left, joined = heapq.heappop(agenda)
+            right = after[left]
+            # The pair is gone when either symbol was merged since.
+            if not symbols[left] or right == len(symbols) or symbols[left] + symbols[right] != joined:
+                continue
+            symbols[left], symbols[right] = joined, ""
+            after[left] = after[right]
+            if after[left] < len(symbols):
+                before[after[left]] = left
+                pair = joined + symbols[after[left]]
+                if pair in rank:
+                    heapq.heappush(agenda, (rank[pair], left, pair))
+            if before[left] >= 0:
+                pair = symbols[before[left]] + joined
+                if pair in rank:
+                    heapq.heappush(agenda, (rank[pair], before[left], pair))
         ids: list[int] = []
         for symbol in symbols:
             if symbol in self.ids:
@@ -106,14 +145,15 @@ class Codec:
 
     def learn(self, units: set[str]) -> None:
         """Encode new units and compare each with the library's encoding."""
-        if len(self.seen) + len(units) > REMEMBERED:
-            self.seen, self.older = {}, self.seen
+        if self.held > REMEMBERED:
+            self.seen, self.older, self.held = {}, self.seen, 0
         new = units - self.seen.keys()
         self.seen.update((unit, self.older[unit]) for unit in new & self.older.keys())
+        self.held += sum(map(len, new))
         new = list(new - self.seen.keys())
         if not new:
             return
-        coded = [self.merge(unit) for unit in new]
+        coded = self.merge_all(new)
         expected = self.library.encode([unit[1:].replace(SPACE, " ") for unit in new], num_threads=1)
         for unit, ids, other, text in zip(new, coded, expected, self.library.decode(coded, num_threads=1)):
             if ids != other and unit != SPACE:  # a lone space sign is no text of its own to the library
