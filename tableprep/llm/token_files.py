@@ -31,7 +31,8 @@ END = 2
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space that the tokenizer's own split keeps apart from what follows; no token crosses these parts.
 UNIT = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]")
-REMEMBERED = 400_000
+#: Characters of units that a worker remembers before it forgets those it did not need for a while.
+REMEMBERED = 4_000_000
 LAYOUT = {
     "orc.stripe.size": str(64 << 20),
     "orc.row.index.stride": "1000",
@@ -44,6 +45,9 @@ LAYOUT = {
 #: The letters that a byte-level vocabulary writes for bytes.
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 LETTERS = dict(zip([b for b in range(256) if b not in PRINTED], range(256, 512)))
+SPACE = chr(LETTERS[ord(" ")])
+#: How the tokenizer splits ASCII text without further white space.
+PIECE = re.compile("'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+")
 
 
 class Encoder:
@@ -53,34 +57,52 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True  # their names in a text are ordinary text
         self.model, self.splitter = self.library.model, self.library.pre_tokenizer
+        #: Names that the library reads as one token wherever they stand.
+        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.units: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.coded: dict[str, bytes] = {}
+        self.held = 0
 
     def pieces(self, unit: str) -> list[str]:
         """The parts of a unit that the model encodes one by one, as it spells them."""
-        word = unit[1:] if unit[0] == " " else unit
-        if word.isalpha():
+        if unit.isascii() and unit.isprintable() and unit[-1] != " ":
+            found = PIECE.findall(unit)
+            if unit[0] == " ":
+                found[0] = SPACE + found[0][1:]
+            return found
+        if unit.lstrip(" ").isalpha():
             return [unit.encode().decode("latin-1").translate(LETTERS)]
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            return [unit[:-1].encode().decode("latin-1").translate(LETTERS), word[-1]]
         return [piece for piece, _ in self.splitter.pre_tokenize_str(unit)]
 
     def learn(self, units: set[str]) -> None:
         """Encode new units. What was not needed for a while is forgotten."""
-        if len(self.units) + len(units) > REMEMBERED:
-            self.units, self.older = {}, self.units
-        known, older, tokenize = self.units, self.older, self.model.tokenize
-        for unit in units - known.keys():
+        if self.held > REMEMBERED:
+            self.units, self.older, self.held, self.coded = {}, self.units, 0, {}
+        known, older, coded, tokenize = self.units, self.older, self.coded, self.model.tokenize
+        new = units - known.keys()
+        self.held += sum(map(len, new))
+        for unit in new:
             ids = older.get(unit)
             if ids is None:
-                ids = array("I", [token.id for piece in self.pieces(unit) for token in tokenize(piece)]).tobytes()
+                ids = b""
+                # Many units differ in their signs alone and share their words.
+                for piece in self.pieces(unit):
+                    if piece not in coded:
+                        coded[piece] = array("I", [token.id for token in tokenize(piece)]).tobytes()
+                    ids += coded[piece]
             known[unit] = ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [UNIT.findall(text or "") for text in texts]
+        texts = [text or "" for text in texts]
+        whole = {i for name in self.added for i, text in enumerate(texts) if name in text}
+        if whole:
+            rest = iter(self.encode([text for i, text in enumerate(texts) if i not in whole]))
+            plain = self.library.encode
+            return [array("I", plain(text, add_special_tokens=False).ids).tobytes() if i in whole else next(rest) for i, text in enumerate(texts)]
+        split = [UNIT.findall(text) for text in texts]
         self.learn({unit for units in split for unit in units})
         known = self.units
         return [b"".join([known[unit] for unit in units]) for units in split]

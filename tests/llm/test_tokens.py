@@ -39,7 +39,6 @@ def test_agenda_matches_library():
 
 def test_parts_match_whole_texts():
     library = Tokenizer.from_file(path(VOCABULARY))
-    library.encode_special_tokens = True
     got = Encoder(path(VOCABULARY)).encode(texts())
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [library.encode(text or "", add_special_tokens=False).ids for text in texts()]
 
