@@ -72,8 +72,9 @@ class Encoder:
             if unit[0] == " ":
                 found[0] = SPACE + found[0][1:]
             return found
-        if unit.lstrip(" ").isalpha():
-            return [unit.encode().decode("latin-1").translate(LETTERS)]
+        word, sign = (unit[:-1], [unit[-1]]) if unit[-1] in ".,:;!?" else (unit, [])
+        if word.lstrip(" ").isalpha():
+            return [word.encode().decode("latin-1").translate(LETTERS), *sign]
         return [piece for piece, _ in self.splitter.pre_tokenize_str(unit)]
 
     def learn(self, units: set[str]) -> None:
@@ -89,9 +90,10 @@ class Encoder:
                 ids = b""
                 # Many units differ in their signs alone and share their words.
                 for piece in self.pieces(unit):
-                    if piece not in coded:
-                        coded[piece] = array("I", [token.id for token in tokenize(piece)]).tobytes()
-                    ids += coded[piece]
+                    part = coded.get(piece)
+                    if part is None:
+                        part = coded[piece] = array("I", [token.id for token in tokenize(piece)]).tobytes()
+                    ids += part
             known[unit] = ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
