@@ -105,9 +105,8 @@ class Encoder:
             plain = self.library.encode
             return [array("I", plain(text, add_special_tokens=False).ids).tobytes() if i in whole else next(rest) for i, text in enumerate(texts)]
         split = [UNIT.findall(text) for text in texts]
-        self.learn({unit for units in split for unit in units})
-        known = self.units
-        return [b"".join([known[unit] for unit in units]) for units in split]
+        self.learn(set().union(*split))
+        return [b"".join(map(self.units.__getitem__, units)) for units in split]
 
 
 @lru_cache(maxsize=1)
