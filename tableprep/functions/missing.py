@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType,
-    LongType, NumericType, ShortType, StructType,
+    LongType, NumericType, ShortType,
 )
 
 from tableprep.config import DEFAULT_MISSING_CODES
@@ -52,10 +52,6 @@ def load_missing_codes(codes_df: DataFrame) -> MissingCodes:
     return MissingCodes(tuple(general), {k: tuple(sorted(v)) for k, v in per.items()})
 
 
-def missing_codes_of(spark: SparkSession, codes_df: DataFrame | None) -> MissingCodes:
-    return MissingCodes() if codes_df is None else load_missing_codes(codes_df)
-
-
 def is_numeric(dtype: DataType) -> bool:
     return isinstance(dtype, NumericType)
 
@@ -84,8 +80,3 @@ def recode_expr(col: Column, dtype: DataType, codes: Iterable[float]) -> Column:
     if not is_numeric(dtype):
         return col
     return F.when(~missing_expr(col, dtype, codes), col)
-
-
-def numeric_columns(schema: StructType, exclude: Iterable[str] = ()) -> list[str]:
-    skip = set(exclude)
-    return [f.name for f in schema.fields if is_numeric(f.dataType) and f.name not in skip]

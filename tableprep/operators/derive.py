@@ -14,19 +14,6 @@ ONE_IS_YES = "one_is_yes"
 AT_LEAST_ONE = "at_least_one"
 
 
-def item_rule(values: set[float]) -> str:
-    """How an item's observed values become a yes/no indicator.
-
-    Within {0, 1} the value is the indicator; else within {1, 2} a 1 means yes;
-    otherwise any value of at least 1 means yes.
-    """
-    if values <= {0.0, 1.0}:
-        return AS_IS
-    if values <= {1.0, 2.0}:
-        return ONE_IS_YES
-    return AT_LEAST_ONE
-
-
 def rule_from_flags(in_01: bool, in_12: bool) -> str:
     if in_01:
         return AS_IS

@@ -26,13 +26,6 @@ def ordered_distinct(names: Sequence[str]) -> list[str]:
     return out
 
 
-def family_members(reconciled: DataFrame, families: Sequence[str]) -> list[str]:
-    """Present catalog variables whose family is one of ``families``, in catalog order."""
-    rows = reconciled.filter("present").orderBy("position").select("variable", "family").collect()
-    wanted = set(families)
-    return [r["variable"] for r in rows if r["family"] in wanted]
-
-
 def feature_sets(reconciled: DataFrame, retained: Sequence[str], config: BuildConfig) -> dict[str, list[str]]:
     """``baseline``, ``set_a``, ``set_b`` and ``cluster``, each limited to retained columns."""
     keep = set(retained)

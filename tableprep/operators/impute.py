@@ -129,25 +129,6 @@ class ColumnFill:
     missing_filled_n: int
 
 
-def column_statistics(counts: DataFrame, numeric_vars: Sequence[str]) -> DataFrame:
-    """Missing cells, domain flags, mode and (for numeric columns) exact median per variable."""
-    obs = is_observed()
-    val = _value()
-    base = counts.groupBy("variable").agg(
-        F.coalesce(F.sum(F.when(~obs, F.col("n"))), F.lit(0)).cast("bigint").alias("missing_n"),
-        F.count_if(obs).alias("observed_values"),
-        F.coalesce(F.bool_and(F.when(obs, val.isin(0.0, 1.0))), F.lit(True)).alias("in_01"),
-        F.coalesce(F.bool_and(F.when(obs, val.isin(1.0, 2.0))), F.lit(True)).alias("in_12"),
-    )
-    med = exact_medians(counts.filter(sq.name_in("variable", list(numeric_vars)))) if numeric_vars else None
-    out = base.join(modes(counts), "variable", "left")
-    if med is not None:
-        out = out.join(med, "variable", "left")
-    else:
-        out = out.withColumn("median", F.lit(None).cast("double"))
-    return out
-
-
 def plan_fills(
     df: DataFrame,
     columns: Sequence[str],

@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableprep.functions import sqltext as sq
 from tableprep.functions.missing import FRACTIONAL_TYPES, MissingCodes, is_numeric
@@ -83,8 +81,3 @@ def missing_code_breakdown(
 
 def mc_codes(codes: MissingCodes, name: str) -> list[float]:
     return sorted(set(codes.general) | set(codes.per_column.get(name, ())))
-
-
-def numeric_fields(schema: StructType, exclude: Iterable[str] = ()) -> list[str]:
-    skip = set(exclude)
-    return [f.name for f in schema.fields if is_numeric(f.dataType) and f.name not in skip]
