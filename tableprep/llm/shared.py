@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tableprep.session import checkpoint_root, scratch_path
 
 SLICE_BYTES = 2 << 20
+#: Links that one task connects at a time.
+TASK_LINKS = 1 << 18
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -34,6 +37,24 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def maybe_among(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not among the integers ``key``, before a join that shuffles them.
+
+    The keys leave marks in a bitmap of fixed size (2 MB), which is broadcast. Beyond
+    some ten million keys it lets most rows pass. It never holds back one that a
+    null-safe join would keep.
+    """
+
+    def place(name: str) -> str:
+        return f"pmod(xxhash64(bigint({name})), {1 << 24}) + 1"
+
+    marks = keys.selectExpr(f"{place(key)} as at").groupBy(F.expr("bitmap_bucket_number(at)").alias("__bucket"))
+    marks = marks.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(at))").alias("__marks"))
+    named = rows.selectExpr("*", f"bitmap_bucket_number({place(column)}) as __bucket", f"bitmap_bit_position({place(column)}) as __bit")
+    marked = "getbit(int(conv(hex(substring(__marks, int(__bit div 8) + 1, 1)), 16, 10)), int(__bit % 8)) = 1"
+    return named.join(F.broadcast(marks), "__bucket").where(marked).select(*rows.columns)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column end to end, and where each row starts; null counts as empty."""
     column = column.fill_null("")
@@ -132,12 +153,35 @@ def words(data: np.ndarray, starts: np.ndarray, form: np.ndarray) -> tuple[np.nd
     return row, mixed(np.add.reduceat(value, first) + length.astype(np.uint64))
 
 
+def _starred(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links by one from each node to the smallest node they connect it to, ``TASK_LINKS`` at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+        if held and (batch is None or sum(x.num_rows for x in held) >= TASK_LINKS):
+            links = pa.Table.from_batches(held)
+            held = []
+            nodes, ends = np.unique(np.concatenate([links.column(c).to_numpy() for c in ("a", "b")]), return_inverse=True)
+            a, b = ends.reshape(2, -1)
+            least = np.arange(len(nodes))
+            while (least[a] != least[b]).any():
+                x, y = least[a], least[b]
+                np.minimum.at(least, np.maximum(x, y), np.minimum(x, y))
+                while (least[least] != least).any():
+                    least = least[least]
+            moved = np.flatnonzero(least != np.arange(len(nodes)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[least[moved]])], ["a", "b"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): one row (node, component) for each linked node.
 
-    Alternates two star contractions, each a pair of shuffles over the links,
-    until each node has one link, to the centre of its star; the number of
-    rounds grows with the logarithm of the longest path. ``component`` is the smallest node. No links: no rows.
+    Each task first connects the links it holds, which settles a table of up to
+    ``TASK_LINKS`` links. Larger ones alternate this with two star contractions,
+    each a pair of shuffles over the links, until each node has one link, to the
+    centre of its star; the number of rounds grows with the logarithm of the
+    longest path. ``component`` is the smallest node. No links: no rows.
     """
 
     def pull(pairs: DataFrame, both: bool) -> DataFrame:
@@ -152,12 +196,18 @@ def components(links: DataFrame) -> DataFrame:
             moved = moved.unionByName(least.where("a != least").select("a", F.col("least").alias("b")))
         return moved.distinct()
 
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    tangled = 1
-    while tangled:
-        links = written(pull(pull(links, True), False), "links")
+    def connected(pairs: DataFrame) -> DataFrame:
+        return written(pairs.select("a", "b").mapInArrow(_starred, "a long, b long"), "links")
+
+    links = connected(links)
+    while (parts := -(-links.count() // TASK_LINKS)) > 0:
+        links = connected(links.coalesce(parts))
+        if parts == 1:
+            break
         ends = links.selectExpr("a as node", "1 as up").unionByName(links.selectExpr("b as node", "0 as up"))
-        tangled = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").count()
+        if not ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").count():
+            break
+        links = written(pull(pull(links, True), False), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
