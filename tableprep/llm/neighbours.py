@@ -26,30 +26,68 @@ from tableprep.llm.shared import by_key, table
 
 TABLES, LINES, WIDTH, PROBES = 12, 10, 2.5, 100
 BLOCK, QUERIES = 8192, 4096
+#: Partitions that pairs of blocks are dealt to in turn, at most.
+PARTITIONS = 20_000
 #: How many times as long as the shortest the longest vector of a band may be, and the vectors from which on a band is hashed.
 BAND, HASHED = 1.25, 128
+#: Keeps the cell numbers of different tables apart.
+TABLE_NAMES = np.arange(TABLES) << 48
 
 
 @lru_cache(maxsize=2)
-def lines(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random directions and offsets of all tables, and the steps to neighbouring cells that change up to four lines."""
+def lines(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random directions and offsets of all tables."""
     rng = np.random.default_rng(20)
-    steps = np.array([s for s in product((-1, 0, 1), repeat=LINES) if np.count_nonzero(s) <= 4], np.int8)
-    return rng.normal(size=(dimensions, TABLES * LINES)), rng.uniform(size=TABLES * LINES), steps
+    return rng.normal(size=(dimensions, TABLES * LINES)), rng.uniform(size=TABLES * LINES)
 
 
 def cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each lifted vector in each table, and how far into it the vector lies on each line."""
-    direction, offset, _ = lines(points.shape[1])
+    direction, offset = lines(points.shape[1])
     at = (points @ direction / WIDTH + offset).reshape(len(points), TABLES, LINES)
     return np.floor(at).astype(np.int64), at - np.floor(at)
 
 
 def named(cell: np.ndarray) -> np.ndarray:
-    """One number for each cell; a shared number only adds candidates."""
+    """One number for each cell of a table; a shared number only adds candidates."""
     return (cell * (2 * np.arange(1, LINES + 1) ** 9 + 1)).sum(axis=-1)
 
 
+@lru_cache(maxsize=1)
+def steps() -> tuple[np.ndarray, np.ndarray]:
+    """The steps to neighbouring cells that change up to four lines: which borders each crosses, and what it adds to the cell's number."""
+    moves = np.array([s for s in product((-1, 0, 1), repeat=LINES) if np.count_nonzero(s) <= 4], np.int64)
+    return np.hstack([moves == -1, moves == 1]).T.astype(np.float64), named(moves)
+
+
+def visited(home: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """The numbers of the cells that a query visits in each table.
+
+    The squared distance to a neighbouring cell tells how likely a neighbour lies there.
+    """
+    crossed, added = steps()
+    far = np.hstack([within**2, (1 - within) ** 2]) @ crossed
+    return named(home)[:, None] + added[np.argpartition(far, PROBES, axis=1)[:, :PROBES]]
+
+
+class Index:
+    """The vectors of a band by table and cell."""
+
+    def __init__(self, band: np.ndarray, lifted: np.ndarray):
+        names = (named(cells(lifted)[0]) + TABLE_NAMES).ravel()
+        order = np.argsort(names, kind="stable")
+        self.places = band[order // TABLES]
+        self.names, first = np.unique(names[order], return_index=True)
+        self.first = np.append(first, len(order))
+
+    def within(self, names: np.ndarray) -> np.ndarray:
+        """The places of the vectors in these cells; one found in several tables is repeated."""
+        at = np.searchsorted(self.names, names)
+        at = at[self.names[np.minimum(at, len(self.names) - 1)] == names]
+        count = self.first[at + 1] - self.first[at]
+        return self.places[np.repeat(self.first[at] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+
+
 def bands(size: np.ndarray) -> Iterator[np.ndarray]:
     """The places of vectors of similar length, longest first."""
     order = np.argsort(-size, kind="stable")
@@ -70,27 +108,22 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
             always[band] = True
             continue
         longest = size[band[0]]
-        names = named(cells(np.column_stack([vectors[band] / longest, np.sqrt(np.maximum(0, 1 - (size[band] / longest) ** 2))]))[0])
-        order = np.argsort(names, axis=0, kind="stable")
-        hashed.append((band[order], np.take_along_axis(names, order, axis=0)))
-    steps = lines(vectors.shape[1] + 1)[2]
-    unit = queries / np.linalg.norm(queries, axis=1)[:, None]
-    home, within = cells(np.column_stack([unit, np.zeros(len(unit))]))
+        hashed.append(Index(band, np.column_stack([vectors[band] / longest, np.sqrt(np.maximum(0, 1 - (size[band] / longest) ** 2))])))
+    length = np.linalg.norm(queries, axis=1)
+    home, within = cells(np.column_stack([queries / length[:, None], np.zeros(len(queries))]))
     for q in range(len(queries)):
         found = always.copy()
-        for t in range(TABLES if hashed else 0):
-            # The squared distance to a neighbouring cell tells how likely a neighbour lies there.
-            down, up = within[q, t] ** 2, (1 - within[q, t]) ** 2
-            far = (steps == -1) @ down + (steps == 1) @ up
-            best = steps[np.argpartition(far, PROBES)[:PROBES]]
-            visited = named(home[q, t] + best)
-            for places, ordered in hashed:
-                first, last = (np.searchsorted(ordered[:, t], visited, side=side) for side in ("left", "right"))
-                for a, b in zip(first[last > first], last[last > first]):
-                    found[places[a:b, t]] = True
+        if hashed:
+            names = np.sort((visited(home[q], within[q]) + TABLE_NAMES[:, None]).ravel())
+            for index in hashed:
+                found[index.within(names)] = True
         other = ids != query_ids[q]
         found &= other
         some = np.flatnonzero(found if np.count_nonzero(found) >= k else other)
+        if len(some) > k:
+            # A fast product may round differently from row to row, so all that come close are scored again.
+            rough = vectors[some] @ queries[q]
+            some = some[rough >= np.partition(rough, -k)[-k] - 1e-9 * length[q] * size.max()]
         score = (vectors[some] * queries[q]).sum(axis=1)
         for i in np.lexsort((ids[some], -score))[:k]:
             yield int(query_ids[q]), int(ids[some[i]]), float(score[i])
@@ -132,7 +165,8 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
     met = vectors.selectExpr("*", "false as asks", f"{split.format(blocks)} as x", f"explode(sequence(0, {asked - 1})) as y").unionByName(
         queries.selectExpr("*", "true as asks", f"{split.format(asked)} as y", f"explode(sequence(0, {blocks - 1})) as x")
     )
-    met = met.selectExpr(f"x * {asked}L + y as cell", "vec_id", "asks", "embedding").repartition("cell").sortWithinPartitions("cell")
+    met = met.selectExpr(f"x * {asked}L + y as cell", "vec_id", "asks", "embedding")
+    met = met.repartitionById(min(blocks * asked, PARTITIONS), F.expr(f"int(cell % {PARTITIONS})")).sortWithinPartitions("cell")
     found = met.mapInArrow(_searched(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
