@@ -38,9 +38,10 @@ NEVER = np.iinfo(np.int32).max
 
 
 class Codec:
-    """Encoder over the pieces and scores of a model file."""
+    """Encoder over the pieces and scores of a model file; one that only gives ids (not ``spells``) remembers less."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, spells: bool = True):
+        self.spells = spells
         self.library = sentencepiece.SentencePieceProcessor(model_file=path)
         size = self.library.get_piece_size()
         reserved = (self.library.IsControl, self.library.IsUnknown, self.library.IsByte)
@@ -51,6 +52,7 @@ class Codec:
         self.rank = {name: -self.library.get_score(i) for i, name in names.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.decimal = [str(i) for i in range(size)]
+        self.shared = list(range(size))
         self.pairs()
         #: For each unit its ids, the same as decimal numbers, and the text they stand for.
         self.seen: dict[str, tuple[tuple[int, ...], str, str]] = {}
@@ -155,10 +157,14 @@ class Codec:
             return
         coded = self.merge_all(new)
         expected = self.library.encode([unit[1:].replace(SPACE, " ") for unit in new], num_threads=1)
-        for unit, ids, other, text in zip(new, coded, expected, self.library.decode(coded, num_threads=1)):
+        texts = self.library.decode(coded, num_threads=1) if self.spells else [""] * len(new)
+        for unit, ids, other, text in zip(new, coded, expected, texts):
             if ids != other and unit != SPACE:  # a lone space sign is no text of its own to the library
                 raise ValueError(f"the agenda and the library differ on {unit!r}: {ids} and {other}")
-            self.seen[unit] = tuple(ids), ",".join([self.decimal[i] for i in ids]), text
+            if self.spells:
+                self.seen[unit] = tuple(ids), ",".join([self.decimal[i] for i in ids]), text
+            else:
+                self.seen[unit] = tuple([self.shared[i] for i in ids]), "", ""
 
     def units(self, text: str) -> list[str]:
         """The space-led parts of a text, each beginning with the sign for a space."""
@@ -192,8 +198,8 @@ class Codec:
 
 
 @lru_cache(maxsize=1)
-def codec(path: str) -> Codec:
-    return Codec(path)
+def codec(path: str, spells: bool) -> Codec:
+    return Codec(path, spells)
 
 
 def shipped(spark: SparkSession, path: str) -> Callable[[], str]:
@@ -205,7 +211,7 @@ def shipped(spark: SparkSession, path: str) -> Callable[[], str]:
 
 def _coded(where: Callable[[], str], digest: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = codec(where())
+        coder = codec(where(), digest)
         for part in slices(batches):
             texts = part.column("text").to_pylist()
             if digest:
@@ -242,7 +248,7 @@ def decoded(docs: DataFrame, model: str) -> DataFrame:
     where = shipped(docs.sparkSession, model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = codec(where()).library
+        library = codec(where(), False).library
         for batch in batches:
             yield batch.append_column("decoded_text", pa.array([library.decode(x) if x else "" for x in batch.column("token_ids").to_pylist()], pa.string()))
 
