@@ -35,6 +35,30 @@ def test_column_stats_mode_median_and_domains(spark):
     assert got["w"]["missing_n"] == 3 and got["w"]["median"] == 1.5
 
 
+def test_values_of_every_type_are_counted_without_a_row_for_each_cell(spark):
+    df = spark.sql("""
+        select * from values
+            (1, 98, 98BD, 98F, true, date'1970-01-03', timestamp'1970-01-01 00:00:01Z', 'b', binary('x')),
+            (1, 3, 1.5BD, float('nan'), null, null, null, '98', null),
+            (null, 3, null, -0F, true, date'1970-01-03', null, null, null),
+            (null, 98, 98BD, 0F, false, null, timestamp'1970-01-01 00:00:01Z', 'b', binary('x'))
+        as t(g, i, d, f, b, day, at, txt, raw)""")
+    columns = ["i", "d", "f", "b", "day", "at", "txt", "raw"]
+    counts = prof.value_counts(df, columns, CODES, no_recode=["i"], group_cols=["g"])
+    assert counts.columns == ["g", "variable", "lng", "num", "txt", "n"]
+    got = {(r["variable"], r["g"], next((v for v in r[2:5] if v is not None), None)): r["n"] for r in counts.collect()}
+    assert got == {
+        ("i", 1, 98): 1, ("i", 1, 3): 1, ("i", None, 3): 1, ("i", None, 98): 1,
+        ("d", 1, None): 1, ("d", 1, 1.5): 1, ("d", None, None): 2, ("f", 1, None): 2, ("f", None, 0.0): 2,
+        ("b", 1, 1): 1, ("b", 1, None): 1, ("b", None, 1): 1, ("b", None, 0): 1,
+        ("day", 1, 2): 1, ("day", 1, None): 1, ("day", None, 2): 1, ("day", None, None): 1,
+        ("at", 1, 1_000_000): 1, ("at", 1, None): 1, ("at", None, None): 1, ("at", None, 1_000_000): 1,
+        ("txt", 1, "b"): 1, ("txt", 1, "98"): 1, ("txt", None, None): 1, ("txt", None, "b"): 1,
+        ("raw", 1, "x"): 1, ("raw", 1, None): 1, ("raw", None, None): 1, ("raw", None, "x"): 1,
+    }
+    assert "Generate" not in counts._jdf.queryExecution().toString()
+
+
 def test_exact_median_of_many_values_matches_numpy(spark):
     values = np.random.default_rng(7).normal(size=5001)
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
