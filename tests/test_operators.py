@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tableprep.functions import sqltext as sq
 from tableprep.functions.missing import MissingCodes
 from tableprep.operators import clustering, colstats, derive, kmeans, metrics, stats
 from tableprep.operators import profile as prof
@@ -59,6 +60,11 @@ def test_values_of_every_type_are_counted_without_a_row_for_each_cell(spark):
     assert "Generate" not in counts._jdf.queryExecution().toString()
 
 
+def test_steps_over_wide_tables_are_compiled(spark):
+    sq.select(spark.range(1), ["id"])
+    assert int(spark.conf.get(sq.METHOD_LIMIT)) <= 8000  # the JVM only interprets larger methods
+
+
 def test_exact_median_of_many_values_matches_numpy(spark):
     values = np.random.default_rng(7).normal(size=5001)
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
