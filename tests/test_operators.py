@@ -12,7 +12,7 @@ from tableprep.functions import sqltext as sq
 from tableprep.functions.missing import MissingCodes
 from tableprep.operators import clustering, colstats, derive, kmeans, metrics, stats
 from tableprep.operators import profile as prof
-from tableprep.operators.impute import apply_fills, plan_fills
+from tableprep.operators.impute import apply_fills, approx_median_table, plan_fills
 from tableprep.operators.rows import row_filter_log
 from tableprep.operators.split import quotas, stratified_split
 
@@ -65,6 +65,14 @@ def test_steps_over_wide_tables_are_compiled(spark):
     assert int(spark.conf.get(sq.METHOD_LIMIT)) <= 8000  # the JVM only interprets larger methods
 
 
+def test_approximate_medians_keep_one_sketch_for_each_column(spark):
+    df = spark.createDataFrame([(1, 5.0, None), (2, float("nan"), None), (98, 7.0, None), (4, 6.0, None)], "a int, b double, c int")
+    found = approx_median_table(df, ["a", "b", "c"], CODES)
+    assert sorted(map(tuple, found.collect())) == [("a", 2.0, 1), ("b", 6.0, 1), ("c", None, 4)]
+    assert "inline" not in found._jdf.queryExecution().toString()
+    assert approx_median_table(df.where("a > 98"), ["a", "b"], CODES).count() == 0
+
+
 def test_exact_median_of_many_values_matches_numpy(spark):
     values = np.random.default_rng(7).normal(size=5001)
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
