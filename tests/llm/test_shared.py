@@ -5,7 +5,8 @@ import random
 import pytest
 
 from tableprep.llm import shared
-from tableprep.llm.shared import components, maybe_among
+from tableprep.llm.shared import components
+from tableprep.operators.rows import maybe_among
 
 
 @pytest.mark.parametrize("task_links", [1 << 18, 7])

@@ -42,6 +42,14 @@ def corrections_rows():
     ]
 
 
+def test_only_responses_that_may_have_corrections_are_shuffled(spark):
+    responses = spark.range(5000).selectExpr("id as response_id", "int(id % 7) as distress")
+    win = spark.createDataFrame([(3, "distress", 1.0, 1, 1)], "response_id long, variable string, value_after double, correction_id long, corrections long")
+    found = corr.with_value_before(win, responses, ["distress"])
+    assert [r["value_before"] for r in found.collect()] == [3.0]
+    assert "bitmap_construct_agg" in found._jdf.queryExecution().toString()
+
+
 def test_latest_edit_wins_and_ties_go_to_larger_id(spark):
     responses = spark.createDataFrame(responses_rows(), RESPONSES)
     corrections = spark.createDataFrame(corrections_rows(), CORRECTIONS)
