@@ -12,6 +12,7 @@ import pytest
 
 from tableprep.config import DEFAULT_CONFIG
 from tableprep.operators import corrections as corr
+from tableprep.operators.rows import one_of_each
 from tableprep.plans.corrections import build_corrections
 from tableprep.streaming import jobs
 
@@ -50,6 +51,13 @@ def test_only_responses_that_may_have_corrections_are_shuffled(spark):
     assert "bitmap_construct_agg" in found._jdf.queryExecution().toString()
 
 
+def test_one_row_of_each_key_remains_and_single_rows_are_not_shuffled(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None)], "k long, v string")
+    kept = one_of_each(rows, "k")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a"), (2, "b"), (3, None), (None, "c")]
+    assert "Union" in kept._jdf.queryExecution().toString()
+
+
 def test_latest_edit_wins_and_ties_go_to_larger_id(spark):
     responses = spark.createDataFrame(responses_rows(), RESPONSES)
     corrections = spark.createDataFrame(corrections_rows(), CORRECTIONS)
