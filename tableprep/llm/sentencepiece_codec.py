@@ -15,6 +15,7 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,6 +33,8 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of units that a worker remembers before it forgets those it did not need for a while.
 REMEMBERED = 2_500_000
+#: Bytes of text that are encoded at a time; each of its words takes some 100 bytes meanwhile.
+TEXT_BYTES = 1 << 19
 #: Characters up to which units are merged side by side, one pair of each at a time. Longer ones keep a heap each.
 SHORT = 32
 NEVER = np.iinfo(np.int32).max
@@ -52,11 +55,10 @@ class Codec:
         self.rank = {name: -self.library.get_score(i) for i, name in names.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.decimal = [str(i) for i in range(size)]
-        self.shared = list(range(size))
         self.pairs()
-        #: For each unit its ids, the same as decimal numbers, and the text they stand for.
-        self.seen: dict[str, tuple[tuple[int, ...], str, str]] = {}
-        self.older: dict[str, tuple[tuple[int, ...], str, str]] = {}
+        #: For each unit its ids as bytes; with ``spells`` also as decimal numbers, and the text they stand for.
+        self.seen: dict[str, bytes | tuple[bytes, str, str]] = {}
+        self.older: dict[str, bytes | tuple[bytes, str, str]] = {}
         self.held = 0
 
     def pairs(self) -> None:
@@ -161,10 +163,8 @@ class Codec:
         for unit, ids, other, text in zip(new, coded, expected, texts):
             if ids != other and unit != SPACE:  # a lone space sign is no text of its own to the library
                 raise ValueError(f"the agenda and the library differ on {unit!r}: {ids} and {other}")
-            if self.spells:
-                self.seen[unit] = tuple(ids), ",".join([self.decimal[i] for i in ids]), text
-            else:
-                self.seen[unit] = tuple([self.shared[i] for i in ids]), "", ""
+            packed = array("i", ids).tobytes()
+            self.seen[unit] = (packed, ",".join([self.decimal[i] for i in ids]), text) if self.spells else packed
 
     def units(self, text: str) -> list[str]:
         """The space-led parts of a text, each beginning with the sign for a space."""
@@ -175,15 +175,19 @@ class Codec:
             return UNIT.findall(text)
         return [SPACE + word for word in text[1:].split(SPACE)]
 
-    def known(self, texts: list[str | None]) -> Iterator[list[tuple[tuple[int, ...], str, str]]]:
+    def known(self, texts: list[str | None]) -> Iterator[list[bytes | tuple[bytes, str, str]]]:
         """For each text what is known of its units, in order."""
         split = [self.units(text or "") for text in texts]
         self.learn(set(chain.from_iterable(split)))
         return (list(map(self.seen.__getitem__, units)) for units in split)
 
+    def packed(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
+        return [b"".join([ids for ids, _, _ in units] if self.spells else units) for units in self.known(texts)]
+
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """The ids of each text."""
-        return [list(chain.from_iterable([ids for ids, _, _ in units])) for units in self.known(texts)]
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed(texts)]
 
     def spelled(self, texts: list[str | None]) -> list[tuple[str, str]]:
         """For each text its ids as decimal numbers joined by commas, and the text decoded from them.
@@ -212,7 +216,7 @@ def shipped(spark: SparkSession, path: str) -> Callable[[], str]:
 def _coded(where: Callable[[], str], digest: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(where(), digest)
-        for part in slices(batches):
+        for part in slices(batches, limit=TEXT_BYTES):
             texts = part.column("text").to_pylist()
             if digest:
                 coded = coder.spelled(texts)
@@ -226,7 +230,9 @@ def _coded(where: Callable[[], str], digest: bool) -> Callable[[Iterable[pa.Reco
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
                 )
             else:
-                yield part.append_column("token_ids", pa.array(coder.encode(texts), pa.list_(pa.int32())))
+                coded = coder.packed(texts)
+                ends = np.cumsum([0, *map(len, coded)]) // 4
+                yield part.append_column("token_ids", pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(coded), np.int32)))
 
     return run
 
