@@ -25,6 +25,19 @@ def test_missing_percent_rounds_half_to_even(spark):
     assert got == [12.5, 0.12]
 
 
+def test_value_counts_send_one_array_per_slot_to_python(spark):
+    df = spark.createDataFrame([(1, 7, "b", 1.5, "u"), (-1, 7, None, 1.5, "u")], "x int, y long, s string, w double, t string")
+    counts = prof.value_counts(df, ["s", "x", "w", "y", "t"], CODES, group_cols=["y"])
+    plan = counts._jdf.queryExecution().analyzed().toString().split("\n")
+    entering = plan[next(i for i, line in enumerate(plan) if "MapInArrow" in line) + 1]
+    assert [f" AS {slot}#" in entering for slot in ("_g0", "lng", "num", "txt", "_v0")] == [True] * 4 + [False]
+    got = {(r["variable"], r["lng"], r["num"], r["txt"]): (r["y"], r["n"]) for r in counts.collect()}
+    assert got == {
+        ("s", None, None, "b"): (7, 1), ("s", None, None, None): (7, 1), ("x", 1, None, None): (7, 1), ("x", None, None, None): (7, 1),
+        ("w", None, 1.5, None): (7, 2), ("y", 7, None, None): (7, 2), ("t", None, None, "u"): (7, 2),
+    }
+
+
 def test_column_stats_mode_median_and_domains(spark):
     rows = [(1, 0, "b", 1.0), (2, 1, "a", float("nan")), (3, 1, "b", None), (4, 0, "a", 2.0), (-1, None, None, 98.0)]
     df = spark.createDataFrame(rows, "x int, flag int, txt string, w double")
