@@ -262,6 +262,26 @@ def test_kmeans_restarts_recover_separated_groups(spark, start_rows):
     assert best.calinski_harabasz == pytest.approx(clustering.calinski_harabasz(labelled, ["x", "y"], "cluster").first()["score"])
 
 
+def test_kmeans_runs_with_equal_starts_share_their_steps():
+    a, b = np.array([[0.0, 1.0], [5.0, 2.0]]), np.array([[0.0, 1.0], [5.0, 3.0]])
+    assert kmeans.leaders([a, b, a + 1e-12, a[:1], b.copy(), a[:1]]) == [0, 1, 0, 3, 1, 3]
+
+
+def test_kmeans_gives_a_point_between_two_centres_to_the_first():
+    centres = np.array([[[0.0], [2.0], [np.inf]], [[2.0], [2.0], [9.0]]])
+    counts, sums = kmeans.cluster_sums([np.array([[1.0], [1.5]])], centres)
+    assert counts.tolist() == [[1, 1, 0], [2, 0, 0]]
+    assert sums[:, :, 0].tolist() == [[1.0, 1.5, 0], [2.5, 0, 0]]
+
+
+def test_only_features_reach_python_for_labels(spark):
+    df = spark.createDataFrame([(1, "a", 0.0, 1.0)], "id long, note string, x double, y double")
+    labelled = kmeans.assign(df, ["x", "y"], np.array([[9.0, 9.0], [0.0, 0.0]]))
+    plan = labelled._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" not in plan and "ArrowEvalPython" in plan
+    assert labelled.collect() == [(1, "a", 0.0, 1.0, 1)]
+
+
 def test_kmeans_with_fewer_points_than_clusters(spark):
     df = spark.createDataFrame([(i, 1.0, 2.0) for i in range(5)] + [(9, 3.0, 2.0)], "id long, x double, y double")
     runs = kmeans.fit_many(df, "id", ["x", "y"], [3], 4)
