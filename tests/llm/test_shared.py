@@ -36,3 +36,14 @@ def test_the_bitmap_keeps_every_key(spark):
     assert {*range(-3000, 3000, 40), None} <= set(got)
     assert len(got) < 200
     assert maybe_among(rows, "id", keys.limit(0), "key").collect() == []
+
+
+def test_many_nodes_are_not_broadcast(spark):
+    rows = spark.range(10_000_000).withColumnRenamed("id", "node")
+
+    def plan(pairs):
+        links = spark.range(pairs).selectExpr("2 * id as a", "2 * id + 1 as b")
+        return rows.join(components(links), "node")._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(100)
+    assert "BroadcastHashJoin" not in plan(100_000)
