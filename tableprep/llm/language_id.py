@@ -9,14 +9,13 @@ its prototype. A text gets the language whose prototype lies at the smallest ang
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.shared import mixed, slices, table
+from tableprep.llm.shared import loaded, mixed, slices, table
 
 DIMENSIONS = 1024
 #: Letters share this many vectors; slot 0 stands for everything between words.
@@ -29,7 +28,6 @@ LEAST_SCORE = 0.1
 SHORT, LONG = 8, 25
 
 
-@lru_cache(maxsize=1)
 def letters() -> tuple[np.ndarray, list[np.ndarray]]:
     """The slot of every code point (0 for what is no letter), and the vectors of all slots for each of three places."""
     slot = np.zeros(0x110000, np.int16)
@@ -37,13 +35,13 @@ def letters() -> tuple[np.ndarray, list[np.ndarray]]:
         if chr(code).isalpha():
             slot[code] = 1 + ord(chr(code).lower()[0]) % (SLOTS - 1)
     bits = mixed(np.arange(SLOTS * DIMENSIONS // 64, dtype=np.uint64) + np.uint64(1))
-    vectors = np.unpackbits(bits.view(np.uint8)).reshape(SLOTS, DIMENSIONS).astype(np.float32) * 2 - 1
+    vectors = np.unpackbits(bits.view(np.uint8)).reshape(SLOTS, DIMENSIONS).astype(np.int8) * 2 - 1
     return slot, [np.roll(vectors, place, axis=1) for place in range(3)]
 
 
 def profiles(texts: list[str | None]) -> np.ndarray:
     """One row for each text: the sum of its letter triples' vectors; all zero without letters."""
-    slot, places = letters()
+    slot, places = loaded(letters)
     rows = len(texts)
     length = np.array([len(text or "") + 2 for text in texts])
     codes = np.frombuffer(" ".join([f" {text or ''}" for text in texts]).encode("utf-32-le", "surrogatepass"), "<u4")
@@ -68,7 +66,7 @@ def profiles(texts: list[str | None]) -> np.ndarray:
     for low in range(0, len(used), GRAMS_AT_ONCE):
         some = used[low : low + GRAMS_AT_ONCE]
         first, second, third = (alphabet[x] for x in (some // size**2, some // size % size, some % size))
-        bound = places[0][first] * places[1][second] * places[2][third]
+        bound = (places[0][first] * places[1][second] * places[2][third]).astype(np.float32)
         here = (grams >= low) & (grams < low + len(some))
         at, which = row[here], grams[here] - low
         for top in range(0, rows, 256):

@@ -17,7 +17,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +25,7 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from tableprep.llm.shared import slices, table
+from tableprep.llm.shared import loaded, slices, table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -201,11 +200,6 @@ class Codec:
         return out
 
 
-@lru_cache(maxsize=1)
-def codec(path: str, spells: bool) -> Codec:
-    return Codec(path, spells)
-
-
 def shipped(spark: SparkSession, path: str) -> Callable[[], str]:
     """Send a vocabulary file to every worker; the result finds it there."""
     spark.sparkContext.addFile(path)
@@ -215,7 +209,7 @@ def shipped(spark: SparkSession, path: str) -> Callable[[], str]:
 
 def _coded(where: Callable[[], str], digest: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = codec(where(), digest)
+        coder = loaded(Codec, where(), digest)
         for part in slices(batches, limit=TEXT_BYTES):
             texts = part.column("text").to_pylist()
             if digest:
@@ -254,7 +248,7 @@ def decoded(docs: DataFrame, model: str) -> DataFrame:
     where = shipped(docs.sparkSession, model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = codec(where(), False).library
+        library = loaded(Codec, where(), False).library
         for batch in batches:
             yield batch.append_column("decoded_text", pa.array([library.decode(x) if x else "" for x in batch.column("token_ids").to_pylist()], pa.string()))
 

@@ -14,7 +14,6 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.llm.sentencepiece_codec import shipped
-from tableprep.llm.shared import slices, table
+from tableprep.llm.shared import loaded, slices, table
 from tableprep.session import scratch_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -109,14 +108,9 @@ class Encoder:
         return [b"".join(map(self.units.__getitem__, units)) for units in split]
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 def _tokenised(where: Callable[[], str], end: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, before = encoder(where()), TaskContext.get().partitionId(), 0
+        coder, part, before = loaded(Encoder, where()), TaskContext.get().partitionId(), 0
         closing = np.array([end], "<u4").tobytes()
         for batch in slices(batches):
             ids = [x + closing for x in coder.encode(batch.column("text").to_pylist())]

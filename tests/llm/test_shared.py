@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tableprep.llm import shared
-from tableprep.llm.shared import components
+from tableprep.llm.shared import components, loaded
 from tableprep.operators.rows import maybe_among
 
 
@@ -47,3 +47,20 @@ def test_many_nodes_are_not_broadcast(spark):
 
     assert "BroadcastHashJoin" in plan(100)
     assert "BroadcastHashJoin" not in plan(100_000)
+
+
+def test_a_worker_keeps_one_table_at_a_time():
+    alive = set()
+
+    class Table:
+        def __init__(self, name):
+            assert not alive  # the last one is gone before the next is built
+            self.name = name
+            alive.add(name)
+
+        def __del__(self):
+            alive.discard(self.name)
+
+    assert loaded(Table, "letters") is loaded(Table, "letters")
+    assert loaded(Table, "pieces").name == "pieces"
+    assert alive == {"pieces"}
