@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,20 @@ def test_value_counts_send_one_array_per_slot_to_python(spark):
     }
 
 
+def test_close_and_distant_integers_are_counted_alike():
+    rng = np.random.default_rng(3)
+    # Answers, keys far apart, and the ends of the type.
+    drawn = [rng.integers(-5, 100, 4000), rng.integers(0, 1 << 40, 4000), rng.choice([-(1 << 63), 0, (1 << 63) - 1], 4000)]
+    rows = [[None if rng.random() < 0.1 else int(v) for v in row] for row in zip(*drawn)]
+    groups = [None if g == 2 else int(g) for g in rng.integers(0, 4, 4000)]
+    batch = pa.RecordBatch.from_pydict({"g": pa.array(groups, pa.int32()), "lng": pa.array(rows, pa.list_(pa.int64()))})
+    got: Counter = Counter()
+    for found in prof._counted(["lng"] * 3, [[-1.0, 98.0], [], []], ["g"])([batch]):
+        for r in found.to_pylist():
+            got[r["g"], r["_column"], r["lng"]] += r["n"]
+    assert got == Counter((g, i, None if i == 0 and v in (-1, 98) else v) for g, row in zip(groups, rows) for i, v in enumerate(row))
+
+
 def test_column_stats_mode_median_and_domains(spark):
     rows = [(1, 0, "b", 1.0), (2, 1, "a", float("nan")), (3, 1, "b", None), (4, 0, "a", 2.0), (-1, None, None, 98.0)]
     df = spark.createDataFrame(rows, "x int, flag int, txt string, w double")
