@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 import oracle
 from tableprep.config import BuildConfig
-from tableprep.operators import kmeans, models
+from tableprep.functions.missing import load_missing_codes
+from tableprep.operators import derive, impute, kmeans, models
+from tableprep.operators import profile as prof
 from tableprep.operators.split import stratified_split
 from tableprep.plans import build, clean, segments
 from tableprep.plans import models as pm
+from tableprep.plans.quality import build_quality
+from tableprep.sources import tables
 
 SMALL_MODELS = BuildConfig(forest_trees=10, boost_rounds=10, kmeans_restarts=3, cluster_ks=(3, 4))
 
@@ -184,3 +188,23 @@ def test_calibration_bins_hold_every_scored_row(spark, odd):
         rows = [r for r in got if (r["target"], r["feature_set"]) == fit]
         assert sum(r["n"] for r in rows) == held
         assert all(r["bin"] / 10 <= r["mean_score"] <= (r["bin"] + 1) / 10 and 0 <= r["observed_rate"] <= 1 for r in rows)
+
+
+def test_one_pass_counts_the_answers_of_all_and_of_complete_rows(spark, small, monkeypatch):
+    passes = []
+    count = prof.value_counts
+    monkeypatch.setattr(prof, "value_counts", lambda *args, **kwargs: passes.append(1) or count(*args, **kwargs))
+    cb = clean.clean_from_tables(spark, small)
+    assert len(passes) == 1
+    columns = [c for c in cb.retained if c != cb.config.outcome]
+    assert cb.fills == impute.plan_fills(cb.filtered, columns, cb.quality.codes)
+    assert cb.item_rules == derive.item_domains(impute.apply_fills(cb.filtered, cb.fills), list(cb.item_rules))
+
+
+def test_dropping_a_core_column_changes_which_rows_are_complete(spark, small):
+    raw = tables.responses(spark, small).withColumn("distress", F.lit(None).cast("int"))
+    codes = load_missing_codes(tables.missing_codes_table(spark, small))
+    cb = clean.build_clean(build_quality(raw, tables.variable_catalog(spark, small), tables.family_policy(spark, small), codes))
+    assert "distress" in cb.quality.core and "distress" not in cb.core
+    columns = [c for c in cb.retained if c != cb.config.outcome]
+    assert cb.fills == impute.plan_fills(cb.filtered, columns, codes)
