@@ -208,3 +208,16 @@ def test_dropping_a_core_column_changes_which_rows_are_complete(spark, small):
     assert "distress" in cb.quality.core and "distress" not in cb.core
     columns = [c for c in cb.retained if c != cb.config.outcome]
     assert cb.fills == impute.plan_fills(cb.filtered, columns, codes)
+
+
+def test_split_and_preconditions_store_no_features(spark, small, monkeypatch):
+    stored = []
+    cut = pm.cut_lineage
+    monkeypatch.setattr(pm, "cut_lineage", lambda df: stored.append(df.columns) or cut(df))
+    assert {r["status"] for r in pm.model_preconditions_job(spark, small).collect()} == {pm.OK}
+    assert stored == []
+    rows = {tuple(r) for r in pm.stratified_split_job(spark, small).collect()}
+    assert stored == [["response_id", "fwb_high_54", "fwb_high_56"]]
+    # Models are fit on the same draw.
+    fitted = pm.splits(pm.model_inputs(clean.clean_from_tables(spark, small)))
+    assert rows == {(t, r["response_id"], r[t], r["is_test"]) for t, df in fitted.items() for r in df.collect()}
